@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.adlog import strip_cr
 from adtally.functions.counts import count_fields, parse_count
 from adtally.sources.paths import require_exists
 
@@ -16,12 +17,14 @@ COUNT_MODES = ("fail", "drop")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], glob: str | None = None,
-               with_source: bool = False) -> DataFrame:
+               with_source: bool = False, lf_only: bool = False) -> DataFrame:
     """One row per line (``line STRING``) of a file, or of every file in a folder.
 
     ``glob`` restricts the scan to matching file names.  With
     ``with_source`` the file path and the split start are kept as
-    ``src_file`` / ``block_start``.
+    ``src_file`` / ``block_start``.  By default LF, CRLF and a lone CR all end
+    a line; with ``lf_only`` only LF does and one CR before it is dropped, so
+    a CR inside a line stays part of it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     for p in paths:
@@ -29,7 +32,11 @@ def read_lines(spark: SparkSession, paths: str | list[str], glob: str | None = N
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if lf_only:
+        reader = reader.option("lineSep", "\n")
     df = reader.load(paths)
+    if lf_only:
+        df = df.withColumn("value", strip_cr(F.col("value")))
     if with_source:
         df = df.select("value", F.col("_metadata.file_path").alias("src_file"),
                        F.col("_metadata.file_block_start").alias("block_start"))
