@@ -103,6 +103,11 @@ def ctr_report(events: DataFrame) -> DataFrame:
     return with_ratio_text(area_day_counts(events))
 
 
+def ctr_report_from_counts(counts: DataFrame) -> DataFrame:
+    """The report from (area_id, day, pv, click) counts computed elsewhere."""
+    return with_ratio_text(counts).select("area_id", "day", "pv", "click", "click_ratio")
+
+
 def daily_events(events: DataFrame, day: str) -> DataFrame:
     """Events whose own day field equals ``day`` (a ``yyyyMMdd`` text)."""
     return events.filter(F.col("day") == F.lit(day))

@@ -7,6 +7,7 @@ DuckDB statement of the same result where one can state it exactly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators import topics
 from adtally.sources.tables import read_table
@@ -93,3 +94,65 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p95/p99 of delivery delay per topic."""
     return topics.delay_quantiles(topic_records(spark, data_dir))
+
+
+def stream_min_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum-ten batching per topic partition, replayed over the recorded topic.
+
+    Records arrive in hourly waves of their append time; each partition
+    releases everything it holds once ten or more are waiting.
+    """
+    from adtally.streaming.min_batch import replay_min_batch
+    records = topic_records(spark, data_dir)
+    wave = topics.floor_div(F.unix_micros("timestamp"), 3_600_000_000)
+    return replay_min_batch(records.withColumn("__wave", wave), "__wave")
+
+
+STREAM_MIN_BATCH_SQL = """
+WITH w AS (
+  SELECT *, epoch_us(timestamp) // 3600000000 AS wave FROM topic_records
+),
+per_wave AS (SELECT topic, "partition", wave, count(*) AS n FROM w GROUP BY ALL),
+scan AS (
+  -- running sum since the last release; a release happens when it reaches ten
+  WITH RECURSIVE r AS (
+    SELECT topic, "partition", wave, n, rn FROM (
+      SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY wave) AS rn FROM per_wave)
+  ),
+  s(topic, "partition", rn, wave, held, releases, group_no) AS (
+    SELECT topic, "partition", rn, wave, n, CASE WHEN n >= 10 THEN 1 ELSE 0 END, 1 FROM r WHERE rn = 1
+    UNION ALL
+    SELECT r.topic, r."partition", r.rn, r.wave,
+           CASE WHEN s.held >= 10 THEN r.n ELSE s.held + r.n END,
+           s.releases + CASE WHEN (CASE WHEN s.held >= 10 THEN r.n ELSE s.held + r.n END) >= 10 THEN 1 ELSE 0 END,
+           s.group_no + CASE WHEN s.held >= 10 THEN 1 ELSE 0 END
+    FROM s JOIN r ON r.topic = s.topic AND r."partition" = s."partition" AND r.rn = s.rn + 1
+  )
+  SELECT * FROM s
+),
+groups AS (
+  SELECT topic, "partition", group_no, max(held) AS batch_size, max(releases) AS batch_no
+  FROM scan GROUP BY ALL HAVING max(held) >= 10
+)
+SELECT w.topic, w."partition", w."offset", w.key, w.value, CAST(g.batch_no AS INTEGER) AS batch_no,
+       CAST(g.batch_size AS INTEGER) AS batch_size
+FROM w JOIN scan s ON s.topic = w.topic AND s."partition" = w."partition" AND s.wave = w.wave
+JOIN groups g ON g.topic = s.topic AND g."partition" = s."partition" AND g.group_no = s.group_no"""
+
+KEY_COUNTS_HOURLY_SQL = "WITH " + RECORDS_SQL.strip() + """
+SELECT key, make_timestamptz(ms // 3600000 * 3600000 * 1000) AS window_start,
+       CAST(count(*) AS BIGINT) AS n_records
+FROM valid WHERE key IS NOT NULL AND ms IS NOT NULL GROUP BY ALL"""
+
+TOPIC_INGEST_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value, timestamp
+FROM topic_records"""
+
+STREAM_SUBSCRIBE_SQL = """
+SELECT topic, "partition", "offset", key, value,
+       'partition = ' || "partition" || ', offset = ' || "offset" || ', key = ' || coalesce(key, 'null')
+       || ', value = ' || coalesce(value, 'null') AS line
+FROM topic_records"""
+
+STREAM_PROCESS_THEN_COMMIT_SQL = """
+SELECT topic, "partition", "offset", key, value FROM topic_records"""

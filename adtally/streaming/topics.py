@@ -24,7 +24,8 @@ RECORD_SCHEMA = T.StructType([
 
 @dataclass
 class TopicConfig:
-    topic: str
+    """Where a topic lives.  ``topic=None`` reads every topic of the source."""
+    topic: str | None
     bootstrap_servers: str | None = None
     path: str | None = None
     partitions: int = 3
@@ -47,7 +48,8 @@ def consumer_options(cfg: TopicConfig) -> dict[str, str]:
     Progress lives in the query checkpoint, which stands for one consumer
     group; Kafka's own group commits are not used.
     """
-    return {**cfg.kafka_options(), "subscribe": cfg.topic, "startingOffsets": "earliest"}
+    target = {"subscribe": cfg.topic} if cfg.topic else {"subscribePattern": ".*"}
+    return {**cfg.kafka_options(), **target, "startingOffsets": "earliest"}
 
 
 def partition_for(key: F.Column, partitions: int) -> F.Column:
@@ -95,7 +97,7 @@ def read_topic(spark: SparkSession, cfg: TopicConfig) -> DataFrame:
     if cfg.bootstrap_servers:
         raw = spark.read.format("kafka").options(**consumer_options(cfg)).load()
         return decode_kafka(raw)
-    return spark.read.schema(RECORD_SCHEMA).parquet(cfg.path).filter(F.col("topic") == cfg.topic)
+    return _only_topic(spark.read.schema(RECORD_SCHEMA).parquet(cfg.path), cfg)
 
 
 def stream_topic(spark: SparkSession, cfg: TopicConfig, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -106,7 +108,11 @@ def stream_topic(spark: SparkSession, cfg: TopicConfig, max_files_per_trigger: i
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(cfg.path).filter(F.col("topic") == cfg.topic)
+    return _only_topic(reader.parquet(cfg.path), cfg)
+
+
+def _only_topic(df: DataFrame, cfg: TopicConfig) -> DataFrame:
+    return df.filter(F.col("topic") == cfg.topic) if cfg.topic else df
 
 
 def decode_kafka(raw: DataFrame) -> DataFrame:
