@@ -7,7 +7,7 @@ iterations), never on a sample collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -65,10 +65,19 @@ def train_click_model(features: DataFrame):
 
 
 def score_clicks(model, features: DataFrame) -> DataFrame:
-    """Every event with its predicted click probability."""
-    return (model.transform(features)
-            .select("src_file", "offset", "user_id", "area_id", "day", "label",
-                    vector_to_array("probability")[1].alias("p_click"), "is_test"))
+    """Every event with its predicted click probability.
+
+    The feature stages run as fitted; the logistic function itself is written
+    with built-in array expressions over the fitted coefficients, so scoring
+    stays in generated code.
+    """
+    lr = model.stages[-1]
+    prepared = PipelineModel(model.stages[:-1]).transform(features)
+    weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+                         F.lit(0.0), lambda acc, y: acc + y) + F.lit(float(lr.intercept))
+    return prepared.select("src_file", "offset", "user_id", "area_id", "day", "label",
+                           (1.0 / (1.0 + F.exp(-margin))).alias("p_click"), "is_test")
 
 
 def held_out_auc(scored: DataFrame) -> float:
