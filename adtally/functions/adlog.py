@@ -22,9 +22,20 @@ EMPTY_DAY = "empty_day"
 IMPRESSION_TYPE = "1"
 
 
+# A line is a valid event when, after one trailing CR is dropped, it has at
+# least three tabs and a non-empty fourth field.  Checked on the raw line: the
+# character after the third tab must exist and must not be that dropped CR.
+VALID_LINE_PATTERN = r"^[^\t]*\t[^\t]*\t[^\t]*\t(?!\r\z)[^\t]"
+
+
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (a CRLF file read line by line)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def is_valid_line(line: Column) -> Column:
+    """True when the raw line parses into an event (see VALID_LINE_PATTERN)."""
+    return line.rlike(VALID_LINE_PATTERN)
 
 
 def split_fields(line: Column) -> Column:

@@ -13,18 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.adlog import (click_flag, day_to_date, field, is_calendar_day,
-                                     is_impression, malformed_reason, pv_flag, split_fields)
+                                     is_impression, is_valid_line, malformed_reason, pv_flag,
+                                     split_fields)
 from adtally.functions.ratio import click_ratio, percent_text
 
 EVENT_COLUMNS = ["area_id", "user_id", "view_type", "day"]
 MALFORMED_MODES = ("fail", "drop")
 
 
-def _with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    return (lines.withColumn("__fields", split_fields(F.col(line_col)))
-                 .withColumn("__reason", malformed_reason(F.col("__fields"))))
-
-
 def parse_log(lines: DataFrame, on_malformed: str = "fail", line_col: str = "line",
               keep: list[str] | None = None, observation: Observation | None = None) -> DataFrame:
     """Ad log lines -> events ``(*keep, area_id, user_id, view_type, day)``.
@@ -34,24 +30,30 @@ def parse_log(lines: DataFrame, on_malformed: str = "fail", line_col: str = "lin
     their exact text; empty fields stay empty strings.  With ``observation``,
     the numbers of valid and malformed lines are recorded while the job runs,
     with no extra pass over the data.
+
+    Validity is one anchored regular expression on the raw line, and the line
+    is split once, in the final projection: a filter on the split fields would
+    be pushed below the projection and split every line again.
     """
     if on_malformed not in MALFORMED_MODES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_MODES}, got {on_malformed!r}")
     keep = [c for c in (keep if keep is not None else lines.columns) if c != line_col]
-    df = _with_fields(lines, line_col)
+    line = F.col(line_col)
+    df = lines
     if observation is not None:
         df = df.observe(observation,
-                        F.count_if(F.col("__reason").isNull()).alias("valid_lines"),
-                        F.count_if(F.col("__reason").isNotNull()).alias("malformed_lines"))
+                        F.count_if(is_valid_line(line)).alias("valid_lines"),
+                        F.count_if(~is_valid_line(line)).alias("malformed_lines"))
     if on_malformed == "fail":
         # The check sits in a filter so that column pruning cannot remove it.
-        df = df.filter(F.when(F.col("__reason").isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed ad log line ("), F.col("__reason"),
-                                   F.lit("): "), F.col(line_col)))))
+        df = df.filter(F.when(is_valid_line(line), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed ad log line ("),
+                                   malformed_reason(split_fields(line)), F.lit("): "), line))))
     else:
-        df = df.filter(F.col("__reason").isNull())
+        df = df.filter(is_valid_line(line))
     fields = F.col("__fields")
-    return df.select(*keep, *[field(fields, i).alias(name) for i, name in enumerate(EVENT_COLUMNS)])
+    return (df.select(*keep, split_fields(line).alias("__fields"))
+            .select(*keep, *[field(fields, i).alias(name) for i, name in enumerate(EVENT_COLUMNS)]))
 
 
 def quarantine(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -61,9 +63,9 @@ def quarantine(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     line exactly once.
     """
     keep = [c for c in (keep if keep is not None else lines.columns) if c != line_col]
-    return (_with_fields(lines, line_col)
-            .filter(F.col("__reason").isNotNull())
-            .select(*keep, F.col(line_col), F.col("__reason").alias("reason")))
+    return (lines.filter(~is_valid_line(F.col(line_col)))
+            .select(*keep, F.col(line_col),
+                    malformed_reason(split_fields(F.col(line_col))).alias("reason")))
 
 
 def impressions(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
