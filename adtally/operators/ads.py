@@ -293,12 +293,15 @@ def user_retention(events: DataFrame) -> DataFrame:
     """Users by first active day, with how many returned 1 and 7 days later.
 
     Only calendar days count.  The work is keyed by user: one row per active
-    (user, day), the user's first day by a window over those rows, then flags
-    per user, then one row per cohort day.
+    (user, day) - deduplicated before any date parsing - the user's first day
+    by a window over those rows, then flags per user, then one row per cohort
+    day.
     """
-    active = (events.filter(is_calendar_day(F.col("day")))
-              .select("user_id", F.to_date(F.col("day"), "yyyyMMdd").alias("d"))
-              .distinct())
+    pairs = events.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("__n"))
+    # Tying the date parse to the aggregate's output keeps Catalyst from pushing
+    # it below the aggregate, where it would run once per line.
+    active = (pairs.select("user_id", F.when(F.col("__n") > 0, day_to_date(F.col("day"))).alias("d"))
+              .filter(F.col("d").isNotNull()))
     first = F.min("d").over(Window.partitionBy("user_id"))
     per_user = (active.withColumn("cohort", first)
                 .groupBy("user_id", "cohort")
@@ -354,14 +357,19 @@ def late_lines_by_file(events: DataFrame) -> DataFrame:
     """Per file: valid lines, dated lines, lines dated before / after the file's day.
 
     ``earliest_day`` is the least day among the late lines.  Day texts compare
-    as bytes.
+    as bytes.  Lines are first counted per (file, day), so the pattern checks
+    run once per distinct pair instead of once per line.
     """
-    fd = F.col("file_day")
+    per_day = events.groupBy("src_file", "day").agg(F.count(F.lit(1)).alias("n"))
+    fd = file_day(F.col("src_file"))
     dated = F.col("day").rlike(r"^[0-9]{8}$")
-    late = dated & (F.col("day") < fd)
-    return (events.withColumn("file_day", file_day(F.col("src_file")))
+    late = dated & (F.col("day") < F.col("file_day"))
+    early = dated & (F.col("day") > F.col("file_day"))
+    n = F.col("n")
+    return (per_day.withColumn("file_day", fd)
             .groupBy("src_file", "file_day")
-            .agg(F.count(F.lit(1)).alias("n_valid"), F.count_if(dated).alias("n_dated"),
-                 F.count_if(late).alias("n_late"),
-                 F.count_if(dated & (F.col("day") > fd)).alias("n_early"),
+            .agg(F.sum(n).alias("n_valid"),
+                 F.coalesce(F.sum(F.when(dated, n)), F.lit(0)).cast("bigint").alias("n_dated"),
+                 F.coalesce(F.sum(F.when(late, n)), F.lit(0)).cast("bigint").alias("n_late"),
+                 F.coalesce(F.sum(F.when(early, n)), F.lit(0)).cast("bigint").alias("n_early"),
                  F.min(F.when(late, F.col("day"))).alias("earliest_day")))
