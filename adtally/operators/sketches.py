@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "item string, cnt long, total long"
+SUMMARY_SCHEMA = "item string, cnt long"
 
 
 def misra_gries_update(counters: pd.Series, batch: pd.Series, k: int) -> pd.Series:
@@ -37,16 +37,12 @@ def misra_gries_update(counters: pd.Series, batch: pd.Series, k: int) -> pd.Seri
 def _summarise(k: int, col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for pdf in batches:
             items = pdf[col].dropna()
-            total += len(items)
             if len(items):
                 counters = misra_gries_update(counters, items, k)
-        out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64"),
-                            "total": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "cnt": [0], "total": [total]})],
-                        ignore_index=True)
+        yield pd.DataFrame({"item": counters.index.astype(object),
+                            "cnt": counters.values.astype("int64")})
     return run
 
 
@@ -59,12 +55,9 @@ def frequent_items(items: DataFrame, col: str, support: float, error: float) ->
     """
     k = math.ceil(2.0 / error)
     summary = items.select(col).mapInPandas(_summarise(k, col), SUMMARY_SCHEMA)
-    merged = summary.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
-    totals = (merged.filter(F.col("item").isNull())
-              .select(F.lit(1).alias("__one"), F.col("total").alias("n_items")))
-    found = merged.filter(F.col("item").isNotNull()).select(F.lit(1).alias("__one"), "item", "cnt")
-    # The totals side is a single row, so broadcasting it is always safe.
-    threshold = (F.lit(support) - F.lit(error) / 2) * F.col("n_items")
-    return (found.join(F.broadcast(totals), "__one")
-            .filter(F.col("cnt") >= threshold)
-            .select("item", "cnt"))
+    merged = summary.groupBy("item").agg(F.sum("cnt").alias("cnt"))
+    # The item total is a scalar subquery: a plain count, evaluated once by
+    # the JVM, with no join.
+    n_items = items.select(F.count(F.col(col))).scalar()
+    threshold = (F.lit(support) - F.lit(error) / 2) * n_items
+    return merged.filter(F.col("cnt") >= threshold).select("item", "cnt")
