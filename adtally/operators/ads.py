@@ -80,14 +80,15 @@ def flag_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
                          pv_flag(vt).alias("pv"), click_flag(vt).alias("click"))
 
 
-def _pv_click_aggs() -> list[Column]:
+def pv_click_aggs() -> list[Column]:
+    """Aggregates ``pv`` (type exactly 1) and ``click`` (everything else)."""
     pv = F.count_if(is_impression(F.col("view_type")))
     return [pv.alias("pv"), (F.count(F.lit(1)) - pv).alias("click")]
 
 
 def area_day_counts(events: DataFrame) -> DataFrame:
     """Impressions and clicks per (area_id, day), one pass, click-only groups kept."""
-    return events.groupBy("area_id", "day").agg(*_pv_click_aggs())
+    return events.groupBy("area_id", "day").agg(*pv_click_aggs())
 
 
 def with_click_ratio(counts: DataFrame, name: str = "click_ratio") -> DataFrame:
@@ -147,7 +148,7 @@ def ctr_by(events: DataFrame, key: str, distinct_of: str, distinct_name: str) ->
     The distinct count is taken in two steps (per key and value, then per key)
     so a hot key is still pre-aggregated in every task.
     """
-    per_pair = events.groupBy(key, distinct_of).agg(*_pv_click_aggs())
+    per_pair = events.groupBy(key, distinct_of).agg(*pv_click_aggs())
     return (per_pair.groupBy(key)
             .agg(F.sum("pv").alias("pv"), F.sum("click").alias("click"),
                  F.count(F.lit(1)).alias(distinct_name))
@@ -264,7 +265,7 @@ def area_day_uv_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def user_day_activity(events: DataFrame) -> DataFrame:
     """Impressions, clicks and distinct areas per (user_id, day)."""
-    per_area = events.groupBy("user_id", "day", "area_id").agg(*_pv_click_aggs())
+    per_area = events.groupBy("user_id", "day", "area_id").agg(*pv_click_aggs())
     return per_area.groupBy("user_id", "day").agg(
         F.sum("pv").alias("pv"), F.sum("click").alias("click"),
         F.count(F.lit(1)).alias("n_areas"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,16 +92,23 @@ def restate_job(lines: DataFrame, root: str, run_date: str | dt.date) -> DataFra
     New files are those named ``ad_data_<day>.txt`` for the day before
     ``run_date``.  Each day named by a valid line in them is recomputed over
     all files and its partition replaced; other partitions stay.  Returns the
-    affected days.  The day list is joined without a broadcast hint: adaptive
-    execution broadcasts it only when its measured size is small.
+    affected days (lazily, as a DataFrame).
+
+    One scan does it: the (area, day) counts carry a flag saying whether any
+    of their lines came from a new file, and a window over the day's area rows
+    (already aggregated, so small) spreads that flag to the whole day.
     """
     day = target_day(run_date)
     events = ads.parse_log(lines, on_malformed="drop", keep=["src_file"])
-    new = events.filter(file_base_name(F.col("src_file")) == F.lit(f"ad_data_{day}.txt"))
-    affected = new.select("day").distinct()
-    report = ads.ctr_report(events.join(affected, "day", "left_semi")).select(*REPORT_COLUMNS)
-    write_day_partitions(report, root)
-    return affected
+    is_new = file_base_name(F.col("src_file")) == F.lit(f"ad_data_{day}.txt")
+    counts = (events.withColumn("__new", is_new.cast("int"))
+              .groupBy("area_id", "day")
+              .agg(*ads.pv_click_aggs(), F.max("__new").alias("__new")))
+    touched = F.max("__new").over(Window.partitionBy("day"))
+    restated = counts.withColumn("__touched", touched).filter(F.col("__touched") == 1).drop(
+        "__new", "__touched")
+    write_day_partitions(ads.ctr_report_from_counts(restated), root)
+    return restated.select("day").distinct()
 
 
 def daily_ranking_job(events: DataFrame, counts_dir: str, ranked_dir: str,
