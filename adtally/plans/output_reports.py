@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators import ads, topics, words
+from adtally.operators import ads, words
 from adtally.plans import jobs
 from adtally.plans.ad_reports import ad_events, ad_lines
 from adtally.plans.count_reports import saved_count_lines
@@ -21,7 +21,7 @@ from adtally.session import scratch_path
 from adtally.sources.sinks import read_sequence_file, write_sequence_file, write_tsv, write_tuples
 from adtally.sources.tables import read_table
 from adtally.sources.text import parse_saved_counts, read_lines
-from adtally.streaming.topics import TopicConfig, publish, read_topic
+from adtally.streaming.topics import TopicConfig, publish_rows, read_topic
 
 # The run date used when a daily run is asked for without one.
 DEFAULT_RUN_DATE = "2024-03-16"
@@ -109,7 +109,7 @@ def ad_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish(spark: SparkSession, data_dir: str, topic: str = "ip-hits") -> DataFrame:
     """Visits published as keyed messages to a topic, read back from the topic."""
     cfg = TopicConfig(topic=topic, path=scratch_path(spark, "published-topic"))
-    publish(topics.encode_messages(read_table(spark, data_dir, "ip_hits"), "ip", "ts"), cfg)
+    publish_rows(read_table(spark, data_dir, "ip_hits"), cfg, "ip", "ts")
     return read_topic(spark, cfg).select("key", "value")
 
 

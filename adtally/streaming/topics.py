@@ -83,6 +83,20 @@ def publish(messages: DataFrame, cfg: TopicConfig) -> dict:
     return seen.get
 
 
+def publish_rows(rows: DataFrame, cfg: TopicConfig, key: str = "ip", ts: str = "ts") -> dict:
+    """Publish each row as ``key -> <epoch ms>---<key>``; report what was left out.
+
+    Rows with a NULL key or time cannot be published; they are counted while
+    the publish runs.  Returns ``{"published": n, "not_published": m}``.
+    """
+    from adtally.operators.topics import encode_messages
+    skipped = Observation("not_published")
+    watched = rows.observe(skipped, F.count_if(F.col(key).isNull() | F.col(ts).isNull())
+                           .alias("not_published"))
+    result = publish(encode_messages(watched, key, ts), cfg)
+    return {**result, **skipped.get}
+
+
 def _next_offset(spark: SparkSession, cfg: TopicConfig) -> int:
     from adtally.sources.paths import exists
     if cfg.path and exists(spark, cfg.path):

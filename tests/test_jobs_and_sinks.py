@@ -123,6 +123,11 @@ def test_read_counts_strict_and_lenient(spark, tmp):
                    "v\t1e3", "notab", "u\t99999999999999999999", "t\t\t9"])
     lenient = {(r.name, r.cnt) for r in read_counts(spark, p, on_invalid="drop").collect()}
     assert lenient == {("20240101", 5), ("x", 7), ("y", -4), ("z", 3000000000)}
+    from pyspark.sql import Observation
+    from adtally.sources.text import parse_saved_counts
+    seen = Observation("counts")
+    parse_saved_counts(read_lines(spark, p), on_invalid="drop", observation=seen).collect()
+    assert seen.get == {"invalid_lines": 6, "valid_lines": 4}
     with pytest.raises(Exception, match="invalid saved count"):
         read_counts(spark, p, on_invalid="fail").collect()
 

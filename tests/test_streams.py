@@ -179,3 +179,39 @@ def test_kafka_options():
     assert consumer_options(cfg)["subscribe"] == "ip-hits"
     with pytest.raises(ValueError):
         TopicConfig(topic="x").kafka_options()
+
+
+def test_publish_counts_rows_left_out(spark, tmp):
+    from adtally.streaming.topics import publish_rows
+    rows = spark.createDataFrame(
+        [(1, "10.0.0.1", "2024-03-01 02:00:00.487591"), (2, None, "2024-03-01 02:00:00"),
+         (3, "10.0.0.2", None)], "hit_id long, ip string, ts string").selectExpr(
+        "hit_id", "ip", "cast(ts as timestamp) as ts")
+    cfg = TopicConfig(topic="hits", path=os.path.join(tmp, "topic"))
+    assert publish_rows(rows, cfg) == {"published": 1, "not_published": 2}
+    assert [tuple(r) for r in read_topic(spark, cfg).select("key", "value").collect()] == [
+        ("10.0.0.1", "1709258400487---10.0.0.1")]
+
+
+def test_ad_log_ingest_stream_survives_restart_and_redelivery(spark, tmp):
+    from adtally.plans.jobs import read_event_table
+    src, ckpt, table, bad = (os.path.join(tmp, p) for p in ("src", "ckpt", "table", "bad"))
+    schema = "src_file string, offset long, line string"
+
+    def arrive(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(src)
+        streams.run_to_end(streams.start_ad_log_ingest(stream, ckpt, table, bad))
+
+    arrive([("f/ad_data_20240301.txt", 0, "1\tu\t1\t20240301"), ("f/ad_data_20240301.txt", 20, "x")])
+    run()
+    run()
+    # The same file delivered again, plus a new one with a late line.
+    arrive([("f/ad_data_20240301.txt", 0, "1\tu\t1\t20240301"), ("f/ad_data_20240302.txt", 0, "2\tv\t2\t20240301")])
+    run()
+    got = sorted((r.src_file, r.offset, r.day, r.is_impression) for r in read_event_table(spark, table).collect())
+    assert got == [("f/ad_data_20240301.txt", 0, "20240301", True),
+                   ("f/ad_data_20240302.txt", 0, "20240301", False)]
+    assert [r.reason for r in spark.read.parquet(bad).collect()] == ["too_few_fields"]
