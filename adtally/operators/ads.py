@@ -374,3 +374,49 @@ def late_lines_by_file(events: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(late, n)), F.lit(0)).cast("bigint").alias("n_late"),
                  F.coalesce(F.sum(F.when(early, n)), F.lit(0)).cast("bigint").alias("n_early"),
                  F.min(F.when(late, F.col("day"))).alias("earliest_day")))
+
+
+def area_week_ctr(events: DataFrame, days: int = 7) -> DataFrame:
+    """Impressions, clicks and click ratio per area over a rolling window of calendar days.
+
+    For each (area, day) with events and a ``yyyyMMdd`` day, the window covers
+    that day and the ``days - 1`` calendar days before it.  The window runs
+    over per-day counts, so its rows are days, not events.
+    """
+    counts = (area_day_counts(events).withColumn("__d", day_to_date(F.col("day")))
+              .filter(F.col("__d").isNotNull())
+              .withColumn("__n", F.unix_date(F.col("__d"))))
+    w = Window.partitionBy("area_id").orderBy("__n").rangeBetween(-(days - 1), 0)
+    return (counts.select("area_id", "day", F.sum("pv").over(w).alias("pv_7d"),
+                          F.sum("click").over(w).alias("click_7d"))
+            .withColumn("click_ratio_7d", click_ratio(F.col("click_7d"), F.col("pv_7d"))))
+
+
+def collector_of(src_file: Column) -> Column:
+    """The collector folder of a log file path (``collector-NNN``), NULL if absent."""
+    return F.nullif(F.regexp_extract(src_file, r"(collector-[^/]+)/", 1), F.lit(""))
+
+
+def collector_quality(lines: DataFrame) -> DataFrame:
+    """Per collector and file day: lines, malformed lines, late lines and their shares.
+
+    A late line is a valid line whose day is a ``yyyyMMdd`` text earlier than
+    its file's day.  Lines are first counted per (file, validity, day) so the
+    path patterns run once per group, not per line.
+    """
+    line = F.col("line")
+    valid = is_valid_line(line)
+    day = F.when(valid, field(split_fields(line), 3))
+    per_file = (lines.groupBy("src_file", valid.alias("__valid"), day.alias("__day"))
+                .agg(F.count(F.lit(1)).alias("__n")))
+    late = (F.col("__valid") & F.col("__day").rlike(r"^[0-9]{8}$")
+            & (F.col("__day") < F.col("file_day")))
+    n = F.col("__n")
+    return (per_file.select(collector_of(F.col("src_file")).alias("collector"),
+                            file_day(F.col("src_file")).alias("file_day"), "__valid", "__day", "__n")
+            .groupBy("collector", "file_day")
+            .agg(F.sum(n).alias("n_lines"),
+                 F.coalesce(F.sum(F.when(~F.col("__valid"), n)), F.lit(0)).cast("bigint").alias("n_malformed"),
+                 F.coalesce(F.sum(F.when(late, n)), F.lit(0)).cast("bigint").alias("n_late"))
+            .withColumn("malformed_share", F.col("n_malformed") / F.col("n_lines"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_lines")))

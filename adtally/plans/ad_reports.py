@@ -409,3 +409,41 @@ SELECT src_file, file_day, CAST(count(*) AS BIGINT) AS n_valid,
 FROM (SELECT src_file, day, regexp_full_match(day, '[0-9]{8}') AS dated,
              nullif(regexp_extract(src_file, 'ad_data_([0-9]{8})[^/]*$', 1), '') AS file_day FROM events)
 GROUP BY src_file, file_day""")
+
+
+def area_week_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling seven-day impressions, clicks and click ratio per area and day."""
+    return ads.area_week_ctr(ad_events(spark, data_dir), days=7)
+
+
+AREA_WEEK_CTR_SQL = _with("""
+, dated AS (
+  SELECT area_id, day, pv, click, try_strptime(day, '%Y%m%d')::DATE AS d FROM counts
+  WHERE regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+)
+SELECT area_id, day, pv_7d, click_7d,
+       CASE WHEN pv_7d = 0 THEN 'Infinity'::DOUBLE ELSE click_7d::DOUBLE / pv_7d * 100 END AS click_ratio_7d
+FROM (SELECT area_id, day,
+             CAST(sum(pv) OVER w AS BIGINT) AS pv_7d, CAST(sum(click) OVER w AS BIGINT) AS click_7d
+      FROM dated
+      WINDOW w AS (PARTITION BY area_id ORDER BY d RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW))""").replace(
+    ")\n, dated", "),\ndated")
+
+
+def collector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, malformed and late lines per collector and file day."""
+    return ads.collector_quality(ad_lines(spark, data_dir))
+
+
+COLLECTOR_QUALITY_SQL = _with("""
+SELECT collector, file_day, n_lines, n_malformed, n_late,
+       n_malformed::DOUBLE / n_lines AS malformed_share, n_late::DOUBLE / n_lines AS late_share
+FROM (
+  SELECT nullif(regexp_extract(src_file, '(collector-[^/]+)/', 1), '') AS collector,
+         nullif(regexp_extract(src_file, 'ad_data_([0-9]{8})[^/]*$', 1), '') AS file_day,
+         CAST(count(*) AS BIGINT) AS n_lines,
+         CAST(count(*) FILTER (WHERE NOT (len(f) >= 4 AND f[4] <> '')) AS BIGINT) AS n_malformed,
+         CAST(count(*) FILTER (WHERE len(f) >= 4 AND f[4] <> '' AND regexp_full_match(f[4], '[0-9]{8}')
+                                 AND f[4] COLLATE "C" < nullif(regexp_extract(src_file, 'ad_data_([0-9]{8})[^/]*$', 1), ''))
+              AS BIGINT) AS n_late
+  FROM parsed GROUP BY 1, 2)""")
