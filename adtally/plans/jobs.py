@@ -111,6 +111,39 @@ def restate_job(lines: DataFrame, root: str, run_date: str | dt.date) -> DataFra
     return restated.select("day").distinct()
 
 
+# Affected days are pruned with a literal list up to this many; beyond it the
+# table is joined with the day list instead.
+MAX_LISTED_DAYS = 1000
+
+
+def restate_from_table(new_lines: DataFrame, table_root: str, quarantine_root: str,
+                       report_root: str, run_date: str | dt.date) -> DataFrame:
+    """The restating daily run over the day-partitioned event table.
+
+    The new day's lines are loaded into the table first (see
+    :func:`ingest_ad_log`).  The affected days are those named by the new
+    lines, and only their partitions of the table are read, so the work grows
+    with the days touched, not with the history kept.  The day list is
+    fetched only when it is small (at most ``MAX_LISTED_DAYS``, checked by
+    fetching one more); then it becomes a partition filter that Spark applies
+    while planning.  A longer list is joined instead.  Returns the affected
+    days.
+    """
+    spark = new_lines.sparkSession
+    day = target_day(run_date)
+    new_lines = new_lines.filter(file_base_name(F.col("src_file")) == F.lit(f"ad_data_{day}.txt"))
+    ingest_ad_log(new_lines, table_root, quarantine_root)
+    affected = ads.parse_log(new_lines, on_malformed="drop", keep=[]).select("day").distinct()
+    events = read_event_table(spark, table_root)
+    listed = [r.day for r in affected.limit(MAX_LISTED_DAYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_DAYS:
+        events = events.filter(F.col("day").isin(listed))
+    else:
+        events = events.join(affected, "day", "left_semi")
+    write_day_partitions(ads.ctr_report(events).select(*REPORT_COLUMNS), report_root)
+    return affected
+
+
 def daily_ranking_job(events: DataFrame, counts_dir: str, ranked_dir: str,
                       ascending: bool = False, mode: str = "errorifexists") -> None:
     """Two stages: save ``day<TAB>pv`` counts, then read them back and rank them.

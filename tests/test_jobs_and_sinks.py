@@ -208,3 +208,19 @@ def test_ingest_reload_never_doubles(spark, tmp):
                    ("f/ad_data_20240301.txt", 1, "1", "u", "1", "20240301", True),
                    ("f/ad_data_20240302.txt", 0, "2", "v", "2", "20240229", False)]
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_restate_from_table_prunes_days(spark, tmp):
+    from helpers import lines_df
+    table, bad, report = (os.path.join(tmp, p) for p in ("events", "bad", "report"))
+    old = lines_df(spark, ["1\tu\t1\t20240313", "1\tu\t2\t20240312"], src_file="logs/ad_data_20240313.txt")
+    jobs.ingest_ad_log(old, table, bad)
+    new = lines_df(spark, ["1\tu\t1\t20240315", "1\tu\t1\t20240313", "bad"],
+                   src_file="logs/ad_data_20240315.txt").unionByName(old)
+    affected = {r.day for r in jobs.restate_from_table(new, table, bad, report, "2024-03-16").collect()}
+    assert affected == {"20240313", "20240315"}
+    got = sorted(tuple(r) for r in jobs.read_day_partitions(spark, report).collect())
+    assert got == [("1", "20240313", 2, 0, "0.00%"), ("1", "20240315", 1, 0, "0.00%")]
+    listed = jobs.read_event_table(spark, table).filter(F.col("day").isin(["20240315"]))
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "20240315" in plan

@@ -83,6 +83,19 @@ def test_topic_ingest_drops_redeliveries_across_batches(spark, tmp):
     assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, None)]
 
 
+def test_topic_ingest_with_redelivery_horizon(spark, tmp):
+    topic, ckpt, table = (os.path.join(tmp, p) for p in ("topic", "ckpt", "table"))
+    cfg = TopicConfig(topic="t", path=topic)
+    add_records(spark, topic, [rec(0, 0, "a"), rec(0, 1, "b"), rec(0, 1, "b")])
+    streams.run_to_end(streams.start_topic_ingest(stream_topic(spark, cfg), ckpt, table,
+                                                  redelivery_horizon="1 day"))
+    add_records(spark, topic, [rec(0, 0, "a"), rec(0, 2, "c", ts="2024-03-01 05:00:00")])
+    streams.run_to_end(streams.start_topic_ingest(stream_topic(spark, cfg), ckpt, table,
+                                                  redelivery_horizon="1 day"))
+    got = sorted((r.partition, r.offset, r.key) for r in spark.read.parquet(table).collect())
+    assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "c")]
+
+
 def test_key_counts_hourly_counts_each_record_once(spark, tmp):
     topic, ckpt, out = (os.path.join(tmp, p) for p in ("topic", "ckpt", "out"))
     cfg = TopicConfig(topic=None, path=topic)
