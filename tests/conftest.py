@@ -9,13 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from adtally.session import build_session
 
-TABLES = ["ad_log", "user_profile", "saved_counts", "text_lines", "keyed_texts",
-          "topic_records", "ip_hits"]
+from helpers import duck_for
 
 
 @pytest.fixture(scope="session")
@@ -46,16 +44,6 @@ def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def duck_for(data_dir: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small(small_dir):
     return duck_for(small_dir)

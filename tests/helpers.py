@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+import duckdb
+
+TABLES = ["ad_log", "user_profile", "saved_counts", "text_lines", "keyed_texts",
+          "topic_records", "ip_hits"]
 
 
 def norm(v):
@@ -27,3 +33,13 @@ def lines_df(spark, lines: list[str], **extra):
     """A DataFrame of (src_file, offset, line) from literal lines."""
     rows = [(extra.get("src_file", "logs/c/ad_data_20240105.txt"), i, ln) for i, ln in enumerate(lines)]
     return spark.createDataFrame(rows, "src_file string, offset long, line string")
+
+
+def duck_for(data_dir: str):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        p = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(p):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con

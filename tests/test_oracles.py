@@ -13,8 +13,7 @@ import pytest
 
 from adtally.plans import ad_reports, count_reports, output_reports, topic_reports, word_reports
 
-from conftest import duck_for
-from helpers import canon
+from helpers import canon, duck_for
 
 MODULES = [ad_reports, word_reports, topic_reports, count_reports, output_reports]
 
