@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.operators import ads, words
+from adtally.session import checkpoint_root
 from adtally.sources.paths import check_output, exists
 from adtally.sources.sinks import write_tsv, write_tuples
 from adtally.sources.text import read_counts, read_lines, with_line_positions
@@ -200,6 +201,7 @@ def _merge_into(new_rows: DataFrame, root: str, partition_by: list[str]) -> None
     be replaced.
     """
     spark = new_rows.sparkSession
+    checkpoint_root(spark)
     merged = new_rows
     if exists(spark, root):
         old = spark.read.schema(new_rows.schema).parquet(root)

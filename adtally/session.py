@@ -47,20 +47,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (session conf, then the context's
     checkpoint directory).  A local-mode session without one gets a fresh
     private folder; a cluster session without one is an error, because a
-    machine-local folder is invisible to other executors.
+    machine-local folder is invisible to other executors.  The context's
+    checkpoint directory is set to the same place if it is unset, so
+    ``DataFrame.checkpoint()`` works too.
     """
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not found:
         found = sc.getCheckpointDir()
-    if found:
-        return found.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    found = tempfile.mkdtemp(prefix="adtally-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", found)
-    sc.setCheckpointDir(found)
-    return found
+    if not found:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        found = tempfile.mkdtemp(prefix="adtally-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", found)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return found.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
