@@ -83,8 +83,9 @@ def daily_report_job(events: DataFrame, root: str, run_date: str | dt.date) -> s
     return day
 
 
-def file_base_name(src_file) -> F.Column:
-    return F.regexp_extract(src_file, r"([^/]*)$", 1)
+def is_file_named(src_file: F.Column, name: str) -> F.Column:
+    """True when the path's base name is exactly ``name`` (plain string tests, no pattern)."""
+    return (src_file == F.lit(name)) | src_file.endswith("/" + name)
 
 
 def restate_job(lines: DataFrame, root: str, run_date: str | dt.date) -> DataFrame:
@@ -101,7 +102,7 @@ def restate_job(lines: DataFrame, root: str, run_date: str | dt.date) -> DataFra
     """
     day = target_day(run_date)
     events = ads.parse_log(lines, on_malformed="drop", keep=["src_file"])
-    is_new = file_base_name(F.col("src_file")) == F.lit(f"ad_data_{day}.txt")
+    is_new = is_file_named(F.col("src_file"), f"ad_data_{day}.txt")
     counts = (events.withColumn("__new", is_new.cast("int"))
               .groupBy("area_id", "day")
               .agg(*ads.pv_click_aggs(), F.max("__new").alias("__new")))
@@ -132,7 +133,7 @@ def restate_from_table(new_lines: DataFrame, table_root: str, quarantine_root: s
     """
     spark = new_lines.sparkSession
     day = target_day(run_date)
-    new_lines = new_lines.filter(file_base_name(F.col("src_file")) == F.lit(f"ad_data_{day}.txt"))
+    new_lines = new_lines.filter(is_file_named(F.col("src_file"), f"ad_data_{day}.txt"))
     ingest_ad_log(new_lines, table_root, quarantine_root)
     affected = ads.parse_log(new_lines, on_malformed="drop", keep=[]).select("day").distinct()
     events = read_event_table(spark, table_root)
