@@ -34,13 +34,24 @@ def misra_gries_update(counters: pd.Series, batch: pd.Series, k: int) -> pd.Seri
     return merged
 
 
+# Items gathered before each counter merge; merging costs O(k), so merging
+# rarely keeps the pass cheap while memory stays bounded.
+MERGE_EVERY = 200_000
+
+
 def _summarise(k: int, col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        pending, held = [], 0
         for pdf in batches:
             items = pdf[col].dropna()
-            if len(items):
-                counters = misra_gries_update(counters, items, k)
+            pending.append(items)
+            held += len(items)
+            if held >= MERGE_EVERY:
+                counters = misra_gries_update(counters, pd.concat(pending, ignore_index=True), k)
+                pending, held = [], 0
+        if held:
+            counters = misra_gries_update(counters, pd.concat(pending, ignore_index=True), k)
         yield pd.DataFrame({"item": counters.index.astype(object),
                             "cnt": counters.values.astype("int64")})
     return run
