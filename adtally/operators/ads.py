@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.adlog import (click_flag, day_to_date, field, is_calendar_day,
-                                     is_impression, is_valid_line, malformed_reason, pv_flag,
+from adtally.functions.adlog import (click_flag, day_to_date, field, is_impression,
+                                     is_valid_line, malformed_reason, pv_flag,
                                      split_fields)
 from adtally.functions.ratio import click_ratio, percent_text
 

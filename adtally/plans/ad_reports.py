@@ -10,7 +10,6 @@ independently; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally.operators import ads, profiles as prof
 from adtally.sources.tables import read_table
