@@ -73,7 +73,7 @@ def is_calendar_day(day: Column) -> Column:
     """True when ``day`` is eight ASCII digits naming a real date (``yyyyMMdd``)."""
     parsed = F.try_to_date(day, "yyyyMMdd")
     return F.coalesce(
-        day.rlike(r"^[0-9]{8}$") & parsed.isNotNull()
+        day.rlike(r"^[0-9]{8}\z") & parsed.isNotNull()
         & (F.date_format(parsed, "yyyyMMdd") == day),
         F.lit(False))
 

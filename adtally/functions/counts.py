@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from adtally.functions.adlog import split_fields
 
-# An optional sign followed by ASCII digits; nothing else is a count.
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits; nothing else is a count.  The end
+# anchor is \z because in Java patterns $ also matches before a final line break.
+COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_count(text: Column) -> Column:

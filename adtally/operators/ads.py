@@ -351,7 +351,7 @@ def duplicate_lines_by_file(lines: DataFrame, block: int = OFFSET_BLOCK) -> Data
 
 def file_day(src_file: Column) -> Column:
     """The eight digits after ``ad_data_`` in a file's base name, NULL if absent."""
-    return F.nullif(F.regexp_extract(src_file, r"ad_data_([0-9]{8})[^/]*$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(src_file, r"ad_data_([0-9]{8})[^/]*\z", 1), F.lit(""))
 
 
 def late_lines_by_file(events: DataFrame) -> DataFrame:
@@ -363,7 +363,7 @@ def late_lines_by_file(events: DataFrame) -> DataFrame:
     """
     per_day = events.groupBy("src_file", "day").agg(F.count(F.lit(1)).alias("n"))
     fd = file_day(F.col("src_file"))
-    dated = F.col("day").rlike(r"^[0-9]{8}$")
+    dated = F.col("day").rlike(r"^[0-9]{8}\z")
     late = dated & (F.col("day") < F.col("file_day"))
     early = dated & (F.col("day") > F.col("file_day"))
     n = F.col("n")
@@ -409,7 +409,7 @@ def collector_quality(lines: DataFrame) -> DataFrame:
     day = F.when(valid, field(split_fields(line), 3))
     per_file = (lines.groupBy("src_file", valid.alias("__valid"), day.alias("__day"))
                 .agg(F.count(F.lit(1)).alias("__n")))
-    late = (F.col("__valid") & F.col("__day").rlike(r"^[0-9]{8}$")
+    late = (F.col("__valid") & F.col("__day").rlike(r"^[0-9]{8}\z")
             & (F.col("__day") < F.col("file_day")))
     n = F.col("__n")
     return (per_file.select(collector_of(F.col("src_file")).alias("collector"),

@@ -37,7 +37,7 @@ def value_parts(value: Column) -> tuple[Column, Column, Column]:
     at = F.instr(value, VALUE_SEPARATOR)
     has_sep = F.coalesce(at > 0, F.lit(False))
     head = F.substr(value, F.lit(1), at - 1)
-    ms = F.when(has_sep & head.rlike(r"^[0-9]+$"), head.try_cast("bigint"))
+    ms = F.when(has_sep & head.rlike(r"^[0-9]+\z"), head.try_cast("bigint"))
     embedded = F.when(has_sep, F.substr(value, at + F.lit(3)))
     return ms.isNotNull(), ms, embedded
 

@@ -128,6 +128,9 @@ def test_read_counts_strict_and_lenient(spark, tmp):
     seen = Observation("counts")
     parse_saved_counts(read_lines(spark, p), on_invalid="drop", observation=seen).collect()
     assert seen.get == {"invalid_lines": 6, "valid_lines": 4}
+    # A count followed by a line break is not a count, though a cast would trim it.
+    odd = spark.createDataFrame([("s\t12\r\r",), ("s\t12\n",), ("s\t12\r",)], "line string")
+    assert [r.cnt for r in parse_saved_counts(odd, on_invalid="drop").collect()] == [12]
     with pytest.raises(Exception, match="invalid saved count"):
         read_counts(spark, p, on_invalid="fail").collect()
 

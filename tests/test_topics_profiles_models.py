@@ -35,11 +35,13 @@ def test_decode_cases(spark):
         ("a", 0, 5, "k", None, t),
         ("a", 0, 6, "k", "99999999999999999999---k", t),
         ("a", 0, 7, "k", "5---k---x", t),
+        ("a", 0, 8, "k", "5\n---k", t),
         ("a", 0, 0, "10.0.0.1", "1709251200123---10.0.0.1", t),
     ])
     got = {r.offset: (r.event_time, r.embedded_key, r.key_matches, r.valid)
            for r in topics.decode(df).collect()}
-    assert len(got) == 8
+    assert len(got) == 9
+    assert got[8][3] is False
     assert got[0][1:] == ("10.0.0.1", True, True)
     assert got[0][0].astimezone(UTC) == dt.datetime(2024, 3, 1, 0, 0, 0, 123000, tzinfo=UTC)
     assert got[1][1:] == ("10.0.0.2", False, True)
