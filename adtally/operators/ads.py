@@ -257,7 +257,7 @@ def area_day_uv(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("uv"), F.sum("__clicked").cast("bigint").alias("click_uv"))
 
 
-def area_day_uv_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def area_day_uv_approx(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per area and day."""
     return events.groupBy("area_id", "day").agg(
         F.approx_count_distinct("user_id", rsd).alias("uv_est"))

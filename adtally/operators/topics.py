@@ -114,7 +114,7 @@ def top_keys(records: DataFrame, k: int = 10) -> DataFrame:
             .select("topic", F.col("rank").cast("int").alias("rank"), "key", "n_records"))
 
 
-def distinct_keys_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_keys_approx(records: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL keys per topic and UTC day."""
     return (records.filter(F.col("key").isNotNull())
             .groupBy("topic", utc_date(F.col("timestamp")).alias("day"))

@@ -60,7 +60,7 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
                       "word", "cnt")
 
 
-def distinct_words_approx(lines: DataFrame, rsd: float = 0.01,
+def distinct_words_approx(lines: DataFrame, rsd: float = 0.007,
                           line_col: str = "line") -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct whitespace words."""
     return (tokenize(lines, "whitespace", line_col)

@@ -6,12 +6,20 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from adtally.operators import ads, topics
+import os
+
+import pytest
+
 from adtally.plans import ad_reports, topic_reports, word_reports
 
+SCALES = ["sf0.001", "sf0.01"]
+
 
-def test_uv_estimate(spark, small_dir):
-    exact = {(r.area_id, r.day): r.uv for r in ad_reports.area_day_uv(spark, small_dir).collect()}
-    est = {(r.area_id, r.day): r.uv_est for r in ad_reports.area_day_uv_approx(spark, small_dir).collect()}
+@pytest.mark.parametrize("scale", SCALES)
+def test_uv_estimate(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    exact = {(r.area_id, r.day): r.uv for r in ad_reports.area_day_uv(spark, d).collect()}
+    est = {(r.area_id, r.day): r.uv_est for r in ad_reports.area_day_uv_approx(spark, d).collect()}
     assert exact.keys() == est.keys()
     assert all(abs(est[k] - v) <= max(1, 0.03 * v) for k, v in exact.items())
 
@@ -40,12 +48,14 @@ def test_delay_quantiles_rank_error(spark, small_dir):
             assert lo - 0.01 * n <= q * n + 1 and hi + 0.01 * n >= q * n - 1
 
 
-def test_distinct_keys_estimate(spark, small_dir):
-    recs = topic_reports.topic_records(spark, small_dir).filter(F.col("key").isNotNull())
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_keys_estimate(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    recs = topic_reports.topic_records(spark, d).filter(F.col("key").isNotNull())
     exact = {(r.topic, r.day): r.n for r in recs.groupBy(
         "topic", topics.utc_date(F.col("timestamp")).alias("day")).agg(
         F.count_distinct("key").alias("n")).collect()}
-    est = {(r.topic, r.day): r.n_keys_est for r in topic_reports.distinct_keys_approx(spark, small_dir).collect()}
+    est = {(r.topic, r.day): r.n_keys_est for r in topic_reports.distinct_keys_approx(spark, d).collect()}
     assert exact.keys() == est.keys()
     assert all(abs(est[k] - v) <= 0.03 * v for k, v in exact.items())
 
