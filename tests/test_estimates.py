@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import functions as F
-
-from adtally.operators import ads, topics
 import os
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from adtally.operators import ads, topics
 from adtally.plans import ad_reports, topic_reports, word_reports
 
 SCALES = ["sf0.001", "sf0.01"]
