@@ -20,6 +20,21 @@ from pyspark.sql import functions as F
 SUMMARY_SCHEMA = "item string, cnt long"
 
 
+def _counter_merge(k: int):
+    """The Misra-Gries merge for ``k`` counters, as a closure.
+
+    Built as a closure so that the function shipped to tasks carries its own
+    code and tasks do not need this package installed.
+    """
+    def merge(counters: pd.Series, batch: pd.Series) -> pd.Series:
+        merged = counters.add(batch.value_counts(), fill_value=0)
+        if len(merged) > k:
+            cut = merged.nlargest(k + 1).iloc[-1]
+            merged = merged[merged > cut] - cut
+        return merged
+    return merge
+
+
 def misra_gries_update(counters: pd.Series, batch: pd.Series, k: int) -> pd.Series:
     """Fold one batch of items into at most ``k`` counters.
 
@@ -27,11 +42,7 @@ def misra_gries_update(counters: pd.Series, batch: pd.Series, k: int) -> pd.Seri
     subtracting the (k+1)-th largest counter from all counters (dropping those
     that fall to zero) is the standard Misra-Gries merge.
     """
-    merged = counters.add(batch.value_counts(), fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged[merged > cut] - cut
-    return merged
+    return _counter_merge(k)(counters, batch)
 
 
 # Items gathered before each counter merge; merging costs O(k), so merging
@@ -40,6 +51,9 @@ MERGE_EVERY = 200_000
 
 
 def _summarise(k: int, col: str):
+    merge = _counter_merge(k)
+    every = MERGE_EVERY
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         pending, held = [], 0
@@ -47,11 +61,11 @@ def _summarise(k: int, col: str):
             items = pdf[col].dropna()
             pending.append(items)
             held += len(items)
-            if held >= MERGE_EVERY:
-                counters = misra_gries_update(counters, pd.concat(pending, ignore_index=True), k)
+            if held >= every:
+                counters = merge(counters, pd.concat(pending, ignore_index=True))
                 pending, held = [], 0
         if held:
-            counters = misra_gries_update(counters, pd.concat(pending, ignore_index=True), k)
+            counters = merge(counters, pd.concat(pending, ignore_index=True))
         yield pd.DataFrame({"item": counters.index.astype(object),
                             "cnt": counters.values.astype("int64")})
     return run
