@@ -36,3 +36,29 @@ def test_cli_jobs(spark, tmp, capsys):
     assert "20171224\t" in part_text(words)
     with pytest.raises(ValueError):
         main(["word-count", logs, logs])
+
+
+def test_cli_export_ingest_and_space_count(spark, tmp):
+    from adtally.plans.jobs import read_event_table
+    from adtally.sources.sinks import read_sequence_file
+    keyed = os.path.join(tmp, "keyed.parquet")
+    spark.createDataFrame([(1, "a b"), (None, "x"), (2, "")], "key long, value string").write.parquet(keyed)
+    seq, rejects = os.path.join(tmp, "seq"), os.path.join(tmp, "rejects")
+    assert main(["export-sequence", keyed, seq, "--rejects", rejects]) == 0
+    assert sorted(tuple(r) for r in read_sequence_file(spark, seq).collect()) == [(1, "a b"), (2, "")]
+    assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["null_key"]
+
+    log = os.path.join(tmp, "log.parquet")
+    spark.createDataFrame([("f/ad_data_20240301.txt", 0, "1\tu\t1\t20240301"),
+                           ("f/ad_data_20240301.txt", 20, "bad")],
+                          "src_file string, offset long, line string").write.parquet(log)
+    events, bad = os.path.join(tmp, "events"), os.path.join(tmp, "bad")
+    assert main(["ingest", log, events, bad]) == 0
+    assert main(["ingest", log, events, bad]) == 0
+    assert read_event_table(spark, events).count() == 1
+
+    books = os.path.join(tmp, "books")
+    write_log(books, "b.txt", ["a  b", " a"])
+    tuples = os.path.join(tmp, "tuples")
+    assert main(["word-count-space", books, tuples]) == 0
+    assert sorted(part_text(tuples).splitlines()) == ["(,2)", "(a,2)", "(b,1)"]
