@@ -114,11 +114,12 @@ def top_keys(records: DataFrame, k: int = 10) -> DataFrame:
             .select("topic", F.col("rank").cast("int").alias("rank"), "key", "n_records"))
 
 
-def distinct_keys_approx(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL keys per topic and UTC day."""
+def distinct_keys_approx(records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct non-NULL keys per topic and UTC day (HLL sketch)."""
+    from adtally.operators.ads import approx_distinct
     return (records.filter(F.col("key").isNotNull())
             .groupBy("topic", utc_date(F.col("timestamp")).alias("day"))
-            .agg(F.approx_count_distinct("key", rsd).alias("n_keys_est")))
+            .agg(approx_distinct("key", lg_k).alias("n_keys_est")))
 
 
 def delivery_delays(records: DataFrame) -> DataFrame:

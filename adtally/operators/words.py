@@ -60,8 +60,7 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
                       "word", "cnt")
 
 
-def distinct_words_approx(lines: DataFrame, rsd: float = 0.007,
-                          line_col: str = "line") -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct whitespace words."""
-    return (tokenize(lines, "whitespace", line_col)
-            .agg(F.approx_count_distinct("token", rsd).alias("n_words_est")))
+def distinct_words_approx(lines: DataFrame, lg_k: int = 16, line_col: str = "line") -> DataFrame:
+    """Estimated number of distinct whitespace words (HLL sketch, about 0.4% standard error)."""
+    from adtally.operators.ads import approx_distinct
+    return tokenize(lines, "whitespace", line_col).agg(approx_distinct("token", lg_k).alias("n_words_est"))
