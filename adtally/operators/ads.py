@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adtally.functions.adlog import (click_flag, day_to_date, field, is_impression,
                                      is_valid_line, malformed_reason, pv_flag,
                                      split_fields)
+from adtally.functions.distinct import approx_distinct
 from adtally.functions.ratio import click_ratio, percent_text
 
 EVENT_COLUMNS = ["area_id", "user_id", "view_type", "day"]
@@ -257,18 +258,6 @@ def area_day_uv(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("uv"), F.sum("__clicked").cast("bigint").alias("click_uv"))
 
 
-def approx_distinct(col: str, lg_k: int = 16) -> Column:
-    """Estimated distinct count of ``col`` from an HLL sketch with ``2^lg_k`` buckets.
-
-    Spark's DataSketches HLL keeps small groups as an exact list of hashed
-    values and only switches to dense registers as a group grows, so small
-    groups are nearly exact and large ones have a standard error of about
-    ``1.04 / sqrt(2^lg_k)`` (0.4% for ``lg_k = 16``).  Memory per group and
-    task is bounded by ``2^(lg_k - 1)`` bytes, and sketches merge across tasks.
-    """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
-
-
 def area_day_uv_approx(events: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct users per area and day (HLL sketch)."""
     return events.groupBy("area_id", "day").agg(approx_distinct("user_id", lg_k).alias("uv_est"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.distinct import approx_distinct
+
 RECORD_KEY = ["topic", "partition", "offset"]
 VALUE_SEPARATOR = "---"
 MS_PER_HOUR = 3_600_000
@@ -116,7 +118,6 @@ def top_keys(records: DataFrame, k: int = 10) -> DataFrame:
 
 def distinct_keys_approx(records: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct non-NULL keys per topic and UTC day (HLL sketch)."""
-    from adtally.operators.ads import approx_distinct
     return (records.filter(F.col("key").isNotNull())
             .groupBy("topic", utc_date(F.col("timestamp")).alias("day"))
             .agg(approx_distinct("key", lg_k).alias("n_keys_est")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.distinct import approx_distinct
 from adtally.functions.tokens import space_tokens, whitespace_tokens
 
 MODES = ("whitespace", "space")
@@ -62,5 +63,4 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 def distinct_words_approx(lines: DataFrame, lg_k: int = 16, line_col: str = "line") -> DataFrame:
     """Estimated number of distinct whitespace words (HLL sketch, about 0.4% standard error)."""
-    from adtally.operators.ads import approx_distinct
     return tokenize(lines, "whitespace", line_col).agg(approx_distinct("token", lg_k).alias("n_words_est"))

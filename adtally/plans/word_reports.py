@@ -103,5 +103,5 @@ def heavy_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct whitespace words."""
+    """Estimated number of distinct whitespace words (HLL sketch)."""
     return words.distinct_words_approx(text_lines(spark, data_dir))
