@@ -99,7 +99,7 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 250, seed: int = 7) -
         p["score"][:] = 0
         return QualityModel(np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32), p)
     features, owners, done = [], [], 0
-    for batch in slices(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})])):
+    for batch in slices(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]), 300_000):
         x, rows = passages(batch)
         features.append(x)
         owners.append(rows + done)

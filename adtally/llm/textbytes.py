@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Rows are handled in slices of about this many bytes, which bounds the size of temporary arrays.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -52,15 +52,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0]:starts[-1]], starts - starts[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in batches of about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at most ``size`` bytes of ``text``, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, starts = text_bytes(batch.column(text))
+        _, starts = text_bytes(batch.column("text"))
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(starts, starts[first] + SLICE_BYTES, side="right")) - 1
+            last = int(np.searchsorted(starts, starts[first] + size, side="right")) - 1
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
@@ -105,7 +105,8 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray
             folded = folded * multiplier + words[k:n - size + 1 + k]
         found.append(mix(folded[keep]))
         owners.append(rows[:n - size + 1][keep])
-    short_rows, first, counts = np.unique(rows, return_index=True, return_counts=True)
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if n else np.zeros(0, dtype=np.int64)
+    short_rows, counts = rows[first], np.diff(np.append(first, n))
     for length in range(1, size):
         at = first[counts == length]
         if len(at):

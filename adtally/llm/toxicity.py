@@ -22,7 +22,7 @@ from adtally.sources.tables import read_table
 #: Lengths of the n-grams in UTF-8 bytes, after lower-casing A-Z.
 SIZES = (4, 5, 6)
 #: n-grams are hashed into 2**BITS buckets.
-BITS = 21
+BITS = 20
 #: Buckets that the regression weighs: those whose counts differ most between the classes.
 MAX_FEATURES = 3_000
 MAX_TRAINING_DOCUMENTS = 6_000
@@ -65,7 +65,8 @@ def _present(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> tuple[n
         at = np.flatnonzero(buckets if wanted is None else wanted[buckets])
         rows = np.searchsorted(starts, at, side="right") - 1
         keys.append((rows << BITS) | buckets[at])
-    found = np.unique(np.concatenate(keys))
+    found = np.sort(np.concatenate(keys))
+    found = found[np.append(True, found[1:] != found[:-1])] if len(found) else found
     return found >> BITS, found & ((1 << BITS) - 1)
 
 
@@ -75,8 +76,9 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, penalty: float =
     bias = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     if len(np.unique(labels)) < 2:
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32), bias)
-    source = lambda: slices(iter([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]))
-    counts, first = np.zeros((2, 1 << BITS)), 0
+    column = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    source = lambda: slices(iter([column]), 300_000)
+    counts, first = np.zeros((2, 1 << BITS), dtype=np.float32), 0
     for batch in source():
         rows, buckets = _present(batch)
         toxic = labels[first + rows] == 1
@@ -93,8 +95,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, penalty: float =
     rows, columns, first = [], [], 0
     for batch in source():
         found, buckets = _present(batch, wanted)
-        rows.append(first + found)
-        columns.append(np.searchsorted(chosen, buckets))
+        rows.append((first + found).astype(np.int32))
+        columns.append(np.searchsorted(chosen, buckets).astype(np.int32))
         first += batch.num_rows
     row, column = np.concatenate(rows), np.concatenate(columns)
     scale = ratios[chosen]
