@@ -10,6 +10,7 @@ exhaustively.  Only links that hold on the full sets count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ SMALL_NODE = 300
 #: Levels of branching; a node still large then holds copies of one text, which share most tokens.
 MAX_DEPTH = 5
 #: Documents of a large node that all its others are compared with.
-PIVOTS = 8
+PIVOTS = 3
+#: Share of documents like the first one from which a large node counts as one crowd of near-copies.
+CROWDED = 0.95
 #: Standard errors that an estimate may lie below the threshold for a pair to be checked in full.
 MARGIN = 4
 
@@ -81,36 +84,64 @@ def _full_sets(size: int):
     return run
 
 
+def _rows(node=None, ids=None, tokens=None, a=None, b=None, alike=None) -> pa.RecordBatch:
+    """A batch of pairs, or of documents that go on to a node; ``alike`` is -1 for members of a crowd."""
+    n = len(a if ids is None else ids)
+    column = lambda x, kind: pa.nulls(n, kind) if x is None else pa.array(x, kind)
+    return pa.RecordBatch.from_arrays(
+        [column(a, pa.int64()), column(b, pa.int64()), column(alike, pa.int32()), column(node, pa.int64()),
+         column(ids, pa.int64()), column(None if tokens is None else [t.tobytes() for t in tokens], pa.binary())],
+        names=["a", "b", "alike", "node", "id", "sketch"])
+
+
+def _strongest_links(ids: np.ndarray, tokens: np.ndarray, least_alike: int) -> Iterator[pa.RecordBatch]:
+    """The strongest links that join all alike documents, and the crowds of three or more so joined.
+
+    The links number fewer than the documents.  A crowd is looked at again should some of its links not hold.
+    """
+    alike = np.stack([(tokens == t).sum(axis=1) for t in tokens])
+    n, best, to = len(ids), np.full(len(ids), -1), np.zeros(len(ids), dtype=np.int64)
+    group, a, b, strength = np.full(n, -1), [], [], []
+    for _ in range(n):
+        nearest = int(np.where(group < 0, best, -2).argmax())
+        if best[nearest] >= least_alike:
+            group[nearest] = group[to[nearest]]
+            a.append(min(ids[nearest], ids[to[nearest]]))
+            b.append(max(ids[nearest], ids[to[nearest]]))
+            strength.append(best[nearest])
+        else:
+            group[nearest] = nearest
+        closer = alike[nearest] > best
+        best[closer], to[closer] = alike[nearest][closer], nearest
+    yield _rows(a=a, b=b, alike=strength)
+    for root in np.flatnonzero(np.bincount(group) > 2):
+        members = ids[group == root]
+        key = mix(members.view(np.uint64)).sum().view(np.int64)  # the same for one crowd met in several nodes
+        yield _rows(np.full(len(members), key), members, tokens[group == root], alike=np.full(len(members), -1))
+
+
 def _compare_nodes(least_alike: int, last: bool):
     """Compare the documents of small nodes; hand those of large nodes on to child nodes.
 
     Rows arrive sorted by node and id.  Memory holds one Arrow batch and at most
-    ``SMALL_NODE`` rows besides, whatever the size of a node.  At the ``last``
-    level the rows of large nodes come back under their own node.
+    ``SMALL_NODE`` rows besides, whatever the size of a node.  A large node whose
+    documents are nearly all alike would not part any more: it becomes a crowd, as
+    do those still large at the ``last`` level.
     """
-    def pairs(a, b, alike):
-        keep = alike >= least_alike
-        n = int(keep.sum())
-        none = pa.nulls(n, pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(a[keep]), pa.array(b[keep]), pa.array(alike[keep].astype(np.int32)), none, none,
-             pa.nulls(n, pa.binary())], names=["a", "b", "alike", "node", "id", "sketch"])
-
-    def handed_on(node, ids, tokens):
-        keys = [np.full(len(ids), node)]
-        if not last:
-            choice = mix(np.arange(1, BRANCHES + 1, dtype=np.uint64) + np.array([node]).view(np.uint64))
-            keys = [mix(c + tokens[:, int(c % np.uint64(TOKENS))]).view(np.int64) for c in choice]
-        for key in keys:
-            none = pa.nulls(len(ids), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [none, none, pa.nulls(len(ids), pa.int32()), pa.array(key), pa.array(ids),
-                 pa.array([t.tobytes() for t in tokens], pa.binary())],
-                names=["a", "b", "alike", "node", "id", "sketch"])
+    def large_node(node, ids, tokens, pivots, crowded):
+        for pivot, pivot_tokens in zip(*pivots):
+            alike = (tokens == pivot_tokens).sum(axis=1)
+            close = (alike >= least_alike) & (ids > pivot)
+            yield _rows(a=np.full(int(close.sum()), pivot), b=ids[close], alike=alike[close])
+        if crowded:
+            yield _rows(np.full(len(ids), node), ids, tokens, alike=np.full(len(ids), -1))
+            return
+        for choice in mix(np.arange(1, BRANCHES + 1, dtype=np.uint64) + np.array([node]).view(np.uint64)):
+            yield _rows(mix(choice + tokens[:, int(choice % np.uint64(TOKENS))]).view(np.int64), ids, tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TOKENS), np.uint8))
-        large, pivots = None, None
+        large, pivots, crowded = None, None, last
         for batch in _with_end(batches):
             if batch is not None:
                 new = (batch.column("node").to_numpy(), batch.column("id").to_numpy(),
@@ -128,17 +159,27 @@ def _compare_nodes(least_alike: int, last: bool):
                 at = slice(first[k], first[k] + sizes[k])
                 if node[at.start] != large:
                     large, pivots = node[at.start], (ids[at][:PIVOTS], tokens[at][:PIVOTS])
-                for pivot, pivot_tokens in zip(*pivots):
-                    other = ids[at] > pivot
-                    yield pairs(np.full(int(other.sum()), pivot), ids[at][other],
-                                (tokens[at][other] == pivot_tokens).sum(axis=1))
-                yield from handed_on(node[at.start], ids[at], tokens[at])
+                    close = (tokens[at] == pivots[1][0]).sum(axis=1) >= least_alike
+                    crowded = last or close.mean() >= CROWDED
+                yield from large_node(large, ids[at], tokens[at], pivots, crowded)
             small = np.repeat(~is_large, sizes)[:done]
             group, own, own_tokens = node[:done][small], ids[:done][small], tokens[:done][small]
-            at, step = np.arange(len(group)), 1
+            links, at, step = np.zeros(len(group), dtype=np.int64), np.arange(len(group)), 1
+            partner, strength = np.zeros((2, len(group)), dtype=np.int64)
             while len(at := at[at + step < len(group)]) and len(at := at[group[at] == group[at + step]]):
-                yield pairs(own[at], own[at + step], (own_tokens[at] == own_tokens[at + step]).sum(axis=1))
+                alike = (own_tokens[at] == own_tokens[at + step]).sum(axis=1)
+                close = at[alike >= least_alike]
+                links[close] += 1
+                links[close + step] += 1
+                partner[close], strength[close] = close + step, alike[alike >= least_alike]
                 step += 1
+            alone = np.flatnonzero((links == 1) & (partner > 0))
+            alone = alone[links[partner[alone]] == 1]
+            yield _rows(a=own[alone], b=own[partner[alone]], alike=strength[alone])
+            links[alone] = links[partner[alone]] = 0
+            more = np.flatnonzero(links)
+            for part in np.split(more, np.flatnonzero(np.diff(group[more])) + 1) if len(more) else []:
+                yield from _strongest_links(own[part], own_tokens[part], least_alike)
             held = (node[done:], ids[done:], tokens[done:])
     return run
 
@@ -156,15 +197,16 @@ def _alike(least_alike: int):
     return alike
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(
+        _full_sets(shingle_words), "id long, shingles array<long>").checkpoint()
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .withColumn("shared", shared)
+    return (pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("x", "y")))
             .where(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared")))
-            .select("a", "b"))
+            .select("a", "b").checkpoint())
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,36 +233,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     least_alike = int(TOKENS * (similarity - MARGIN * (similarity * (1 - similarity) / TOKENS) ** 0.5))
 
     level = distinct.select(F.explode("nodes").alias("node"), "id", "sketch")
-    found, crowds = [], None
+    steps = []
     for depth in range(1, MAX_DEPTH + 1):
-        step = (level.repartition("node").sortWithinPartitions("node", "id")
-                .mapInArrow(_compare_nodes(least_alike, depth == MAX_DEPTH), _STEP).checkpoint())
-        found.append(step.where("a IS NOT NULL").select("a", "b", "alike"))
-        level = step.where("node IS NOT NULL").select("node", "id", "sketch")
+        steps.append(level.repartition("node").sortWithinPartitions("node", "id")
+                     .mapInArrow(_compare_nodes(least_alike, depth == MAX_DEPTH), _STEP).checkpoint())
+        level = steps[-1].where("node IS NOT NULL AND alike IS NULL").select("node", "id", "sketch")
         if level.isEmpty():
             break
-    else:
-        crowds = level
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    pairs = pairs.where("a <> b").distinct().checkpoint()
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(
-        _full_sets(shingle_words), "id long, shingles array<long>").checkpoint()
-    # The likeliest partner of each document first: most other pairs then lie inside one component already.
-    ends = pairs.union(pairs.select("b", "a", "alike"))
-    best = (ends.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = _confirmed(best, sets, percent).checkpoint()
+    found = reduce(DataFrame.union, steps)
+    links = _confirmed(found.where("a IS NOT NULL").select("a", "b").distinct(), texts, shingle_words, percent)
     components = connected_components(links).checkpoint()
-    more = _confirmed(_apart(pairs, components), sets, percent).checkpoint()
-    if crowds is not None:
-        links, more = links.union(more), _within_crowds(crowds, connected_components(links.union(more)),
-                                                       least_alike, texts, shingle_words, percent)
+    more = _within_crowds(found.where("alike = -1").select("node", "id", "sketch").distinct(), components, least_alike)
     if not more.isEmpty():
-        components = connected_components(links.union(more)).checkpoint()
+        links = links.union(_confirmed(more, texts, shingle_words, percent))
+        components = connected_components(links).checkpoint()
 
     member = (distinct.select(*identity, "id").join(components, "id", "left")
               .select(*identity, F.coalesce("component", "id").alias("component")))
@@ -230,33 +256,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one component yet."""
-    of = lambda end: components.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"))
+def _within_crowds(crowds: DataFrame, components: DataFrame, least_alike: int) -> DataFrame:
+    """Pairs still to be checked inside crowds whose strongest links did not all hold.
 
-
-def _within_crowds(crowds: DataFrame, components: DataFrame, least_alike: int, texts: DataFrame,
-                   shingle_words: int, percent: int) -> DataFrame:
-    """Links missing inside nodes that never became small.
-
-    Such a node holds copies of one text, nearly all linked through its pivots.
-    Only documents outside the component of the node's first document are
-    compared with the rest of the node.
+    Most crowds lie in one component by now.  In the others, only documents outside the
+    component of the first one are compared with the rest.
     """
     placed = crowds.join(components, "id", "left").select(
-        "node", "id", "sketch", F.coalesce("component", "id").alias("component")).checkpoint()
-    main = placed.groupBy("node").agg(F.min_by("component", "id").alias("main"))
-    strays = (placed.join(main, "node").where("component <> main")
-              .select("node", F.col("id").alias("a"), F.col("sketch").alias("x"), F.col("component").alias("a_in")))
-    pairs = (strays.join(placed, "node").where("component <> a_in")
-             .where(_alike(least_alike)("x", "sketch"))
-             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().checkpoint())
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(
-        _full_sets(shingle_words), "id long, shingles array<long>")
-    return _confirmed(pairs, sets, percent).checkpoint()
+        "node", "id", "sketch", F.coalesce("component", "id").alias("component"))
+    main = placed.groupBy("node").agg(F.min("component").alias("main"), F.max("component").alias("other"))
+    open_crowds = placed.join(main.where("main <> other"), "node").checkpoint()
+    strays = open_crowds.where("component <> main").select(
+        "node", F.col("id").alias("a"), F.col("sketch").alias("x"), F.col("component").alias("a_in"))
+    return (strays.join(open_crowds, "node").where("component < a_in")
+            .where(_alike(least_alike)("x", "sketch"))
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().checkpoint())
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
