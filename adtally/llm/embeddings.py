@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from adtally.llm.components import connected_components
 from adtally.session import checkpoint_root
@@ -22,7 +23,7 @@ from adtally.sources.tables import read_table
 
 BLOCKS, CODEWORDS = 4, 16
 #: Filters that a vector passes on average, in each of the independent codes.
-FILTERS_PASSED, CODES = 24, 2
+FILTERS_PASSED, CODES = 24, 4
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -65,7 +66,7 @@ def _filters(seed: int):
     return run
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def _cosine(a: pa.Array, b: pa.Array) -> pa.Array:
     x, y = _matrix(a), _matrix(b)
     x, y = (v / np.abs(v).max(axis=1, keepdims=True) for v in (x, y))
