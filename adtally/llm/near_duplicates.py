@@ -35,11 +35,13 @@ MAX_DEPTH = 5
 PIVOTS = 3
 #: Share of documents like the first one from which a large node counts as one crowd of near-copies.
 CROWDED = 0.95
+#: Documents on either side of a block that is compared on full sets.
+BLOCK = 300
 #: Standard errors that an estimate may lie below the threshold for a pair to be checked in full.
 MARGIN = 4
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, nodes array<long>, sketch binary"
-_STEP = "a long, b long, alike int, node long, id long, sketch binary"
+_STEP = "a long, b long, node long, id long, sketch binary"
 
 
 def _sketches(size: int):
@@ -84,40 +86,30 @@ def _full_sets(size: int):
     return run
 
 
-def _rows(node=None, ids=None, tokens=None, a=None, b=None, alike=None) -> pa.RecordBatch:
-    """A batch of pairs, or of documents that go on to a node; ``alike`` is -1 for members of a crowd."""
+def _rows(node=None, ids=None, tokens=None, a=None, b=None) -> pa.RecordBatch:
+    """A batch of pairs, or of documents that go on to a node."""
     n = len(a if ids is None else ids)
     column = lambda x, kind: pa.nulls(n, kind) if x is None else pa.array(x, kind)
     return pa.RecordBatch.from_arrays(
-        [column(a, pa.int64()), column(b, pa.int64()), column(alike, pa.int32()), column(node, pa.int64()),
+        [column(a, pa.int64()), column(b, pa.int64()), column(node, pa.int64()),
          column(ids, pa.int64()), column(None if tokens is None else [t.tobytes() for t in tokens], pa.binary())],
-        names=["a", "b", "alike", "node", "id", "sketch"])
+        names=["a", "b", "node", "id", "sketch"])
 
 
 def _strongest_links(ids: np.ndarray, tokens: np.ndarray, least_alike: int) -> Iterator[pa.RecordBatch]:
-    """The strongest links that join all alike documents, and the crowds of three or more so joined.
-
-    The links number fewer than the documents.  A crowd is looked at again should some of its links not hold.
-    """
+    """The strongest links that join all alike documents, fewer than there are documents."""
     alike = np.stack([(tokens == t).sum(axis=1) for t in tokens])
-    n, best, to = len(ids), np.full(len(ids), -1), np.zeros(len(ids), dtype=np.int64)
-    group, a, b, strength = np.full(n, -1), [], [], []
-    for _ in range(n):
-        nearest = int(np.where(group < 0, best, -2).argmax())
+    best, to = np.full(len(ids), -1), np.zeros(len(ids), dtype=np.int64)
+    reached, a, b = np.zeros(len(ids), dtype=bool), [], []
+    for _ in ids:
+        nearest = int(np.where(reached, -2, best).argmax())
+        reached[nearest] = True
         if best[nearest] >= least_alike:
-            group[nearest] = group[to[nearest]]
             a.append(min(ids[nearest], ids[to[nearest]]))
             b.append(max(ids[nearest], ids[to[nearest]]))
-            strength.append(best[nearest])
-        else:
-            group[nearest] = nearest
         closer = alike[nearest] > best
         best[closer], to[closer] = alike[nearest][closer], nearest
-    yield _rows(a=a, b=b, alike=strength)
-    for root in np.flatnonzero(np.bincount(group) > 2):
-        members = ids[group == root]
-        key = mix(members.view(np.uint64)).sum().view(np.int64)  # the same for one crowd met in several nodes
-        yield _rows(np.full(len(members), key), members, tokens[group == root], alike=np.full(len(members), -1))
+    yield _rows(a=a, b=b)
 
 
 def _compare_nodes(least_alike: int, last: bool):
@@ -125,16 +117,15 @@ def _compare_nodes(least_alike: int, last: bool):
 
     Rows arrive sorted by node and id.  Memory holds one Arrow batch and at most
     ``SMALL_NODE`` rows besides, whatever the size of a node.  A large node whose
-    documents are nearly all alike would not part any more: it becomes a crowd, as
-    do those still large at the ``last`` level.
+    documents are nearly all alike would not part any more: all are paired with its
+    first ones, as in nodes still large at the ``last`` level, and so belong to one crowd.
     """
     def large_node(node, ids, tokens, pivots, crowded):
         for pivot, pivot_tokens in zip(*pivots):
             alike = (tokens == pivot_tokens).sum(axis=1)
-            close = (alike >= least_alike) & (ids > pivot)
-            yield _rows(a=np.full(int(close.sum()), pivot), b=ids[close], alike=alike[close])
+            close = ((alike >= least_alike) | crowded) & (ids > pivot)
+            yield _rows(a=np.full(int(close.sum()), pivot), b=ids[close])
         if crowded:
-            yield _rows(np.full(len(ids), node), ids, tokens, alike=np.full(len(ids), -1))
             return
         for choice in mix(np.arange(1, BRANCHES + 1, dtype=np.uint64) + np.array([node]).view(np.uint64)):
             yield _rows(mix(choice + tokens[:, int(choice % np.uint64(TOKENS))]).view(np.int64), ids, tokens)
@@ -165,17 +156,17 @@ def _compare_nodes(least_alike: int, last: bool):
             small = np.repeat(~is_large, sizes)[:done]
             group, own, own_tokens = node[:done][small], ids[:done][small], tokens[:done][small]
             links, at, step = np.zeros(len(group), dtype=np.int64), np.arange(len(group)), 1
-            partner, strength = np.zeros((2, len(group)), dtype=np.int64)
+            partner = np.zeros(len(group), dtype=np.int64)
             while len(at := at[at + step < len(group)]) and len(at := at[group[at] == group[at + step]]):
                 alike = (own_tokens[at] == own_tokens[at + step]).sum(axis=1)
                 close = at[alike >= least_alike]
                 links[close] += 1
                 links[close + step] += 1
-                partner[close], strength[close] = close + step, alike[alike >= least_alike]
+                partner[close] = close + step
                 step += 1
             alone = np.flatnonzero((links == 1) & (partner > 0))
             alone = alone[links[partner[alone]] == 1]
-            yield _rows(a=own[alone], b=own[partner[alone]], alike=strength[alone])
+            yield _rows(a=own[alone], b=own[partner[alone]])
             links[alone] = links[partner[alone]] = 0
             more = np.flatnonzero(links)
             for part in np.split(more, np.flatnonzero(np.diff(group[more])) + 1) if len(more) else []:
@@ -189,19 +180,15 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _alike(least_alike: int):
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (text_bytes(c)[0].reshape(-1, TOKENS) for c in (left, right))
-        return pa.array((x == y).sum(axis=1) >= least_alike)
-    return alike
+def _sets_of(ids: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+        _full_sets(shingle_words), "id long, shingles array<long>").checkpoint()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(
-        _full_sets(shingle_words), "id long, shingles array<long>").checkpoint()
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, shingle_words)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     return (pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("x", "y")))
@@ -237,16 +224,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     for depth in range(1, MAX_DEPTH + 1):
         steps.append(level.repartition("node").sortWithinPartitions("node", "id")
                      .mapInArrow(_compare_nodes(least_alike, depth == MAX_DEPTH), _STEP).checkpoint())
-        level = steps[-1].where("node IS NOT NULL AND alike IS NULL").select("node", "id", "sketch")
+        level = steps[-1].where("node IS NOT NULL").select("node", "id", "sketch")
         if level.isEmpty():
             break
-    found = reduce(DataFrame.union, steps)
-    links = _confirmed(found.where("a IS NOT NULL").select("a", "b").distinct(), texts, shingle_words, percent)
+    pairs = reduce(DataFrame.union, steps).where("a IS NOT NULL").select("a", "b").distinct().checkpoint()
+    links = _confirmed(pairs, texts, shingle_words, percent)
     components = connected_components(links).checkpoint()
-    more = _within_crowds(found.where("alike = -1").select("node", "id", "sketch").distinct(), components, least_alike)
+    more = _within_crowds(connected_components(pairs), components, texts, shingle_words, percent)
     if not more.isEmpty():
-        links = links.union(_confirmed(more, texts, shingle_words, percent))
-        components = connected_components(links).checkpoint()
+        components = connected_components(links.union(more)).checkpoint()
 
     member = (distinct.select(*identity, "id").join(components, "id", "left")
               .select(*identity, F.coalesce("component", "id").alias("component")))
@@ -256,21 +242,65 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _within_crowds(crowds: DataFrame, components: DataFrame, least_alike: int) -> DataFrame:
-    """Pairs still to be checked inside crowds whose strongest links did not all hold.
+def _within_crowds(crowds: DataFrame, components: DataFrame, texts: DataFrame, shingle_words: int,
+                   percent: int) -> DataFrame:
+    """Links between components of one crowd, all documents joined by pairs that looked alike.
 
-    Most crowds lie in one component by now.  In the others, only documents outside the
-    component of the first one are compared with the rest.
+    The trees name only the strongest pairs of a crowd.  Where some did not hold, every document outside
+    the crowd's largest component is compared with the rest on full sets, block by
+    block, so that no task holds a whole crowd and no pair becomes a row.
     """
-    placed = crowds.join(components, "id", "left").select(
-        "node", "id", "sketch", F.coalesce("component", "id").alias("component"))
-    main = placed.groupBy("node").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-    open_crowds = placed.join(main.where("main <> other"), "node").checkpoint()
-    strays = open_crowds.where("component <> main").select(
-        "node", F.col("id").alias("a"), F.col("sketch").alias("x"), F.col("component").alias("a_in"))
-    return (strays.join(open_crowds, "node").where("component < a_in")
-            .where(_alike(least_alike)("x", "sketch"))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().checkpoint())
+    placed = (crowds.select("id", F.col("component").alias("crowd")).join(components, "id", "left")
+              .select("crowd", "id", F.coalesce("component", "id").alias("component")))
+    sizes = placed.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+    open_crowds = (sizes.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"),
+                                              F.max_by("component", F.struct("n", "component")).alias("main"))
+                   .where("size > 2 AND largest < size"))
+    placed = placed.join(open_crowds, "crowd").checkpoint()
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    across, down = blocks(F.col("size")), blocks(F.col("size") - F.col("largest"))
+    spread = F.xxhash64("id")
+    as_member = F.transform(F.sequence(F.lit(0), down - 1), lambda i: F.struct(
+        i.alias("i"), F.pmod(spread, across).cast("int").alias("j"), F.lit(False).alias("stray")))
+    as_stray = F.transform(F.sequence(F.lit(0), across - 1), lambda j: F.struct(
+        F.pmod(spread, down).cast("int").alias("i"), j.alias("j"), F.lit(True).alias("stray")))
+    dealt = (placed.join(_sets_of(placed.select("id"), texts, shingle_words), "id")
+             .withColumn("at", F.explode(F.when(F.col("component") == F.col("main"), as_member)
+                                         .otherwise(F.concat(as_member, as_stray))))
+             .select("crowd", "at.i", "at.j", "at.stray", "id", "component", "shingles"))
+    return dealt.groupBy("crowd", "i", "j").applyInArrow(_compare_block(percent), "a long, b long").checkpoint()
+
+
+def _compare_block(percent: int):
+    """One link between each stray document of a block and every other component it is linked with there."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, component, stray = (table.column(c).to_numpy() for c in ("id", "component", "stray"))
+        shingle_lists = table.column("shingles").combine_chunks()
+        sizes = shingle_lists.value_lengths().to_numpy().astype(np.int64)
+        values, owner = shingle_lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        number = np.cumsum(np.append(False, values[1:] != values[:-1]))
+        strays, members = np.flatnonzero(stray), np.flatnonzero(~stray)
+        shared = np.zeros((len(strays), len(members)), dtype=np.float32)
+        place = np.empty(len(ids), dtype=np.int64)
+        place[strays], place[members] = np.arange(len(strays)), np.arange(len(members))
+        for first in range(0, int(number[-1]) + 1 if len(number) else 0, 4096):
+            part = slice(*np.searchsorted(number, [first, first + 4096]))
+            sides = []
+            for side, of in ((strays, stray), (members, ~stray)):
+                held = np.zeros((len(side), 4096), dtype=np.float32)
+                mine = of[owner[part]]
+                held[place[owner[part][mine]], number[part][mine] - first] = 1
+                sides.append(held)
+            shared += sides[0] @ sides[1].T
+        union = sizes[strays][:, None] + sizes[members][None, :] - shared
+        linked = (100 * shared >= percent * union) & (component[strays][:, None] != component[members][None, :])
+        a, b = np.nonzero(linked)
+        _, first = np.unique(np.stack([a, component[members][b]]), axis=1, return_index=True)
+        return pa.table({"a": ids[strays][a[first]], "b": ids[members][b[first]]})
+    return run
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
