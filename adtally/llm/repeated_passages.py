@@ -10,6 +10,7 @@ The buckets' number grows with the corpus, so a task's memory does not.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,10 @@ ANCHOR_BYTES = 12
 #: Corpus bytes whose windows share a bucket, about.
 BUCKET_BYTES = 3_000_000
 
-_DEALT = "bucket int, docs binary, starts binary, before binary, sizes binary, text binary, text_size long"
+#: Bytes of windows that a task gathers before it sends them, so that they compress well.
+HELD_BYTES = 64_000_000
+
+_DEALT = "bucket int, runs long, content binary, size long"
 
 
 def _anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -71,7 +75,25 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _deal(buckets: int, length: int):
     """Send every run of windows, with its text, to the bucket of its anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
+        codec = pa.Codec("zstd", 3)
+        waiting: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+        held = 0
+
+        def dealt() -> pa.RecordBatch:
+            rows = {"bucket": [], "runs": [], "content": [], "size": []}
+            for bucket, parts in waiting.items():
+                docs, starts, before, sizes, text = (np.concatenate(x) for x in zip(*parts))
+                # Differences of ids and bytes sorted by significance compress well.
+                docs = np.diff(docs, prepend=np.int64(0))
+                numbers = np.stack([docs, starts.astype(np.int64)]).view(np.uint8).reshape(2, -1, 8)
+                content = b"".join((np.ascontiguousarray(numbers.transpose(0, 2, 1)).tobytes(), before.tobytes(),
+                                    sizes.tobytes(), text.tobytes()))
+                for name, value in zip(rows, (bucket, len(docs), codec.compress(content, asbytes=True), len(content))):
+                    rows[name].append(value)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(
+                rows.values(), (pa.int32(), pa.int64(), pa.binary(), pa.int64()))], names=list(rows))
+
         for batch in slices(_first_copies(batches)):
             data, starts = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
@@ -85,21 +107,30 @@ def _deal(buckets: int, length: int):
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             text = data[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)]
             edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-            columns = [[] for _ in range(7)]
             for a, b in zip(edges[:-1], edges[1:]):
-                part = text[offsets[a]:offsets[b]]
-                for column, value in zip(columns, (
-                        int(bucket[a]), ids[row[a:b]].astype(np.int64).tobytes(),
-                        (first[a:b] - starts[row[a:b]]).astype(np.int64).tobytes(),
-                        (anchor[a:b] - first[a:b]).astype(np.uint8).tobytes(), sizes[a:b].astype(np.uint8).tobytes(),
-                        codec.compress(part.tobytes(), asbytes=True), len(part))):
-                    column.append(value)
-            kinds = [pa.int32(), *[pa.binary()] * 5, pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["bucket", "docs", "starts", "before", "sizes", "text", "text_size"])
+                waiting[int(bucket[a])].append((
+                    ids[row[a:b]], first[a:b] - starts[row[a:b]], (anchor[a:b] - first[a:b]).astype(np.uint8),
+                    sizes[a:b].astype(np.uint8), text[offsets[a]:offsets[b]]))
+            held += len(text)
+            if held > HELD_BYTES:
+                yield dealt()
+                held = 0
+        if waiting:
+            yield dealt()
     return run
 
 
+def _undo_deal(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Document, start, bytes before the anchor and size of a bucket's runs of windows, and their joined text."""
+    codec, parts = pa.Codec("zstd", 3), []
+    for runs, content, size in zip(*(table.column(c).to_pylist() for c in ("runs", "content", "size"))):
+        raw = np.frombuffer(codec.decompress(content, decompressed_size=size, asbytes=True), dtype=np.uint8)
+        numbers = np.ascontiguousarray(raw[:16 * runs].reshape(2, 8, runs).transpose(0, 2, 1)).view(np.int64)[..., 0]
+        parts.append((np.cumsum(numbers[0]), numbers[1], raw[16 * runs:17 * runs].astype(np.int64),
+                      raw[17 * runs:18 * runs].astype(np.int64), raw[18 * runs:]))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
 def _sorted_contexts(text: np.ndarray, at: np.ndarray, room: np.ndarray, step: int,
                      length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort the strings that run from ``at`` forwards (step 1) or backwards (step -1).
@@ -159,12 +190,7 @@ def _repeated_windows(docs: np.ndarray, before: np.ndarray, sizes: np.ndarray, t
 def _repeats(length: int):
     """The byte ranges of a bucket's documents that its windows show to be repeated."""
     def run(table: pa.Table) -> pa.Table:
-        codec = pa.Codec("zstd", 1)
-        join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-        docs, starts = join("docs", np.int64), join("starts", np.int64)
-        before, sizes = join("before", np.uint8).astype(np.int64), join("sizes", np.uint8).astype(np.int64)
-        text = np.frombuffer(b"".join(codec.decompress(t, decompressed_size=n, asbytes=True) for t, n in zip(
-            table.column("text").to_pylist(), table.column("text_size").to_pylist())), dtype=np.uint8)
+        docs, starts, before, sizes, text = _undo_deal(table)
         runs, places = _repeated_windows(docs, before, sizes, text, length)
         owner, first = docs[runs], starts[runs] + before[runs] - places
         order = np.lexsort((first, owner))
