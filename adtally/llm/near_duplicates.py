@@ -31,8 +31,6 @@ BRANCHES = 2
 SMALL_NODE = 300
 #: Levels of branching; a node still large then holds copies of one text, which share most tokens.
 MAX_DEPTH = 5
-#: Documents of a large node that all its others are compared with.
-PIVOTS = 3
 #: Share of documents like the first one from which a large node counts as one crowd of near-copies.
 CROWDED = 0.95
 #: Documents on either side of a block that is compared on full sets.
@@ -118,13 +116,11 @@ def _compare_nodes(least_alike: int, last: bool):
     Rows arrive sorted by node and id.  Memory holds one Arrow batch and at most
     ``SMALL_NODE`` rows besides, whatever the size of a node.  A large node whose
     documents are nearly all alike would not part any more: all are paired with its
-    first ones, as in nodes still large at the ``last`` level, and so belong to one crowd.
+    first one, as in nodes still large at the ``last`` level, and so belong to one crowd.
     """
-    def large_node(node, ids, tokens, pivots, crowded):
-        for pivot, pivot_tokens in zip(*pivots):
-            alike = (tokens == pivot_tokens).sum(axis=1)
-            close = ((alike >= least_alike) | crowded) & (ids > pivot)
-            yield _rows(a=np.full(int(close.sum()), pivot), b=ids[close])
+    def large_node(node, ids, tokens, pivot, crowded):
+        close = (((tokens == pivot[1]).sum(axis=1) >= least_alike) | crowded) & (ids > pivot[0])
+        yield _rows(a=np.full(int(close.sum()), pivot[0]), b=ids[close])
         if crowded:
             return
         for choice in mix(np.arange(1, BRANCHES + 1, dtype=np.uint64) + np.array([node]).view(np.uint64)):
@@ -132,7 +128,7 @@ def _compare_nodes(least_alike: int, last: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TOKENS), np.uint8))
-        large, pivots, crowded = None, None, last
+        large, pivot, crowded = None, None, last
         for batch in _with_end(batches):
             if batch is not None:
                 new = (batch.column("node").to_numpy(), batch.column("id").to_numpy(),
@@ -149,10 +145,10 @@ def _compare_nodes(least_alike: int, last: bool):
             for k in np.flatnonzero(is_large):
                 at = slice(first[k], first[k] + sizes[k])
                 if node[at.start] != large:
-                    large, pivots = node[at.start], (ids[at][:PIVOTS], tokens[at][:PIVOTS])
-                    close = (tokens[at] == pivots[1][0]).sum(axis=1) >= least_alike
+                    large, pivot = node[at.start], (ids[at.start], tokens[at.start])
+                    close = (tokens[at] == pivot[1]).sum(axis=1) >= least_alike
                     crowded = last or close.mean() >= CROWDED
-                yield from large_node(large, ids[at], tokens[at], pivots, crowded)
+                yield from large_node(large, ids[at], tokens[at], pivot, crowded)
             small = np.repeat(~is_large, sizes)[:done]
             group, own, own_tokens = node[:done][small], ids[:done][small], tokens[:done][small]
             links, at, step = np.zeros(len(group), dtype=np.int64), np.arange(len(group)), 1
