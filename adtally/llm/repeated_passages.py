@@ -23,12 +23,12 @@ from adtally.session import checkpoint_root
 from adtally.sources.tables import read_table
 
 PASSAGE_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 10
 #: Corpus bytes whose windows share a bucket, about.
-BUCKET_BYTES = 3_000_000
+BUCKET_BYTES = 2_000_000
 
 #: Bytes of windows that a task gathers before it sends them, so that they compress well.
-HELD_BYTES = 64_000_000
+HELD_BYTES = 48_000_000
 
 _DEALT = "bucket int, runs long, content binary, size long"
 
@@ -75,7 +75,7 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _deal(buckets: int, length: int):
     """Send every run of windows, with its text, to the bucket of its anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 3)
+        codec = pa.Codec("zstd", 6)
         waiting: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
         held = 0
 
@@ -122,7 +122,7 @@ def _deal(buckets: int, length: int):
 
 def _undo_deal(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Document, start, bytes before the anchor and size of a bucket's runs of windows, and their joined text."""
-    codec, parts = pa.Codec("zstd", 3), []
+    codec, parts = pa.Codec("zstd", 6), []
     for runs, content, size in zip(*(table.column(c).to_pylist() for c in ("runs", "content", "size"))):
         raw = np.frombuffer(codec.decompress(content, decompressed_size=size, asbytes=True), dtype=np.uint8)
         numbers = np.ascontiguousarray(raw[:16 * runs].reshape(2, 8, runs).transpose(0, 2, 1)).view(np.int64)[..., 0]
@@ -138,10 +138,11 @@ def _sorted_contexts(text: np.ndarray, at: np.ndarray, room: np.ndarray, step: i
     ``room`` is the length of each string.  Returns the order, the prefix each shares with the
     one before it and, in input order, the longest prefix it shares with any other.
     """
-    place = np.arange(length)[None, :]
-    # UTF-8 has no byte 255, so one more than each byte leaves 0 for the end of a string.
-    strings = np.where(place < room[:, None], text[np.clip(at[:, None] + step * place, 0, len(text) - 1)] + 1, 0)
-    strings = np.ascontiguousarray(strings, dtype=np.uint8)
+    strings = np.zeros((len(at), length), dtype=np.uint8)
+    for k in range(length):
+        held = np.flatnonzero(room > k)
+        # UTF-8 has no byte 255, so one more than each byte leaves 0 for the end of a string.
+        strings[held, k] = text[at[held] + step * k] + 1
     order = np.argsort(strings.view(f"S{length}").ravel(), kind="stable")
     strings, room = strings[order], room[order]
     differs = strings[1:] != strings[:-1]
@@ -233,7 +234,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     UTF-8 bytes, which may begin or end inside a character).  All strings are judged on the
     texts as they came in, and none crosses documents.  Only documents with an id take part; the others
     stay whole.  A null text is empty.  Repeated rows count as one document, so ids must not
-    stand for different texts.  ``length`` lies between 13 and 127.
+    stand for different texts.  ``length`` lies between 11 and 127.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
