@@ -23,7 +23,7 @@ from adtally.sources.tables import read_table
 
 BLOCKS, CODEWORDS = 4, 16
 #: Filters that a vector passes on average, in each of the independent codes.
-FILTERS_PASSED, CODES = 24, 4
+FILTERS_PASSED, CODES = 24, 6
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
