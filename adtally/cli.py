@@ -44,7 +44,7 @@ def ctr_report(spark, args) -> dict:
 
 def daily_report(spark, args) -> dict:
     check_output(spark, args.inputs, args.output)
-    events = ads.parse_log(read_lines(spark, args.inputs, glob=args.glob),
+    events = ads.parse_log(read_lines(spark, args.inputs, glob=args.glob, keep_cr=True),
                            on_malformed=_malformed(args), keep=[])
     return {"day": jobs.daily_report_job(events, args.output, args.run_date)}
 
@@ -52,7 +52,7 @@ def daily_report(spark, args) -> dict:
 def rank_days(spark, args) -> dict:
     for out in (args.counts, args.output):
         check_output(spark, args.inputs, out)
-    events = ads.parse_log(read_lines(spark, args.inputs, glob=args.glob),
+    events = ads.parse_log(read_lines(spark, args.inputs, glob=args.glob, keep_cr=True),
                            on_malformed=_malformed(args), keep=[])
     jobs.daily_ranking_job(events, args.counts, args.output, ascending=args.ascending,
                            mode=_mode(args))

@@ -13,6 +13,7 @@ def approx_distinct(col: str, lg_k: int = 16) -> Column:
     values and only switches to dense registers as a group grows, so small
     groups are nearly exact and large ones have a standard error of about
     ``1.04 / sqrt(2^lg_k)`` (0.4% for ``lg_k = 16``).  Memory per group and
-    task is bounded by ``2^(lg_k - 1)`` bytes, and sketches merge across tasks.
+    task is bounded by ``2^(lg_k - 1)`` bytes, and sketches merge across tasks.  The sketch skips
+    empty strings, so each value gets a prefix; NULL does not count.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k))

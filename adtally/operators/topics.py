@@ -29,6 +29,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def distinct_values(records: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each distinct record.
+
+    Copies of a record are identical, so distinct rows of its key and the needed
+    columns do, which Spark hashes instead of sorting whole records.
+    """
+    return records.select(*RECORD_KEY, *columns).distinct()
+
+
 def value_parts(value: Column) -> tuple[Column, Column, Column]:
     """(valid, epoch ms, embedded key) of a ``<ms>---<key>`` value.
 
@@ -44,14 +53,17 @@ def value_parts(value: Column) -> tuple[Column, Column, Column]:
     return ms.isNotNull(), ms, embedded
 
 
+def in_time_range(ms: Column) -> Column:
+    """Whether an epoch-millisecond value fits a TIMESTAMP, which ends after about 292,000 years."""
+    return ms.between(-9_223_372_036_854_775, 9_223_372_036_854_775)
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Decode each distinct record's value and check it against the record key."""
     valid, ms, embedded = value_parts(F.col("value"))
-    # timestamp_millis overflows beyond ~292k years; such values get no time.
-    safe = ms.between(-9_223_372_036_854_775, 9_223_372_036_854_775)
-    return distinct_records(records).select(
+    return distinct_values(records, "key", "value").select(
         *RECORD_KEY, "key",
-        F.when(valid & safe, F.timestamp_millis(ms)).alias("event_time"),
+        F.when(valid & in_time_range(ms), F.timestamp_millis(ms)).alias("event_time"),
         embedded.alias("embedded_key"),
         F.coalesce(embedded == F.col("key"), F.lit(False)).alias("key_matches"),
         valid.alias("valid"))
@@ -74,8 +86,9 @@ def epoch_ms(ts: Column) -> Column:
 
 
 def hour_start(ms: Column) -> Column:
-    """The UTC hour holding an epoch-millisecond time, as a TIMESTAMP."""
-    return F.timestamp_millis(floor_div(ms, MS_PER_HOUR) * MS_PER_HOUR)
+    """The UTC hour holding an epoch-millisecond time, as a TIMESTAMP; NULL beyond its range."""
+    start = floor_div(ms, MS_PER_HOUR) * MS_PER_HOUR
+    return F.when(in_time_range(ms), F.timestamp_millis(start))
 
 
 def utc_date(ts: Column) -> Column:
@@ -109,7 +122,7 @@ def partition_summary(records: DataFrame) -> DataFrame:
 
 def top_keys(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with most distinct records per topic, ties by key bytes."""
-    counts = (distinct_records(records.filter(F.col("key").isNotNull()))
+    counts = (distinct_values(records.filter(F.col("key").isNotNull()), "key")
               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records")))
     w = Window.partitionBy("topic").orderBy(F.col("n_records").desc(), F.col("key").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -126,11 +139,11 @@ def distinct_keys_approx(records: DataFrame, lg_k: int = 16) -> DataFrame:
 def delivery_delays(records: DataFrame) -> DataFrame:
     """Append time minus event time, in ms, for each distinct valid record."""
     valid, ms, _ = value_parts(F.col("value"))
-    return (distinct_records(records).filter(valid)
+    return (distinct_values(records, "value", "timestamp").filter(valid)
             .select("topic", (epoch_ms(F.col("timestamp")) - ms).alias("delay_ms")))
 
 
-def delay_quantiles(records: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 delivery delay per topic (``percentile_approx``)."""
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
     return (delivery_delays(records).groupBy("topic").agg(q.alias("__q"))

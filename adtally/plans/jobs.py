@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.operators import ads, words
 from adtally.session import checkpoint_root
-from adtally.sources.paths import check_output, exists
+from adtally.sources.paths import check_apart, check_output, exists
 from adtally.sources.sinks import write_tsv, write_tuples
 from adtally.sources.text import read_counts, read_lines, with_line_positions
 
@@ -36,14 +37,18 @@ def ctr_report_job(spark: SparkSession, inputs: list[str], output: str,
     """
     check_output(spark, inputs, output)
     seen = Observation("ad_log_lines")
-    events = ads.parse_log(read_lines(spark, inputs, glob=glob), on_malformed=on_malformed,
+    events = ads.parse_log(read_lines(spark, inputs, glob=glob, keep_cr=True), on_malformed=on_malformed,
                            keep=[], observation=seen)
     report = ads.ctr_report(events).select(*REPORT_COLUMNS)
     if key_ordered:
         write_tsv(report, output, mode=mode, order_by=["area_id", "day"], single_file=True)
     else:
         write_tsv(report, output, mode=mode, sort_within_files=["area_id", "day"])
-    return seen.get
+    try:
+        return seen.get
+    except Py4JJavaError:  # an empty report lets Spark drop the node that counts
+        lines = read_lines(spark, inputs, glob=glob, keep_cr=True)
+        return {"valid_lines": 0, "malformed_lines": ads.quarantine(lines, keep=[]).count()}
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,11 +80,11 @@ def daily_report_job(events: DataFrame, root: str, run_date: str | dt.date) -> s
 
     The day comes from each event's own day field, so late lines in later
     files count.  Rerunning for the same date replaces that partition and
-    leaves other days as they were.  Returns the reported day.
+    leaves other days as they were, also when the day has no events any more.  Returns the reported day.
     """
     day = target_day(run_date)
     report = ads.ctr_report(ads.daily_events(events, day)).select(*REPORT_COLUMNS)
-    write_day_partitions(report, root)
+    report.drop("day").write.mode("overwrite").parquet(f"{root.rstrip('/')}/day={day}")
     return day
 
 
@@ -113,11 +118,6 @@ def restate_job(lines: DataFrame, root: str, run_date: str | dt.date) -> DataFra
     return restated.select("day").distinct()
 
 
-# Affected days are pruned with a literal list up to this many; beyond it the
-# table is joined with the day list instead.
-MAX_LISTED_DAYS = 1000
-
-
 def restate_from_table(new_lines: DataFrame, table_root: str, quarantine_root: str,
                        report_root: str, run_date: str | dt.date) -> DataFrame:
     """The restating daily run over the day-partitioned event table.
@@ -125,11 +125,9 @@ def restate_from_table(new_lines: DataFrame, table_root: str, quarantine_root: s
     The new day's lines are loaded into the table first (see
     :func:`ingest_ad_log`).  The affected days are those named by the new
     lines, and only their partitions of the table are read, so the work grows
-    with the days touched, not with the history kept.  The day list is
-    fetched only when it is small (at most ``MAX_LISTED_DAYS``, checked by
-    fetching one more); then it becomes a partition filter that Spark applies
-    while planning.  A longer list is joined instead.  Returns the affected
-    days.
+    with the days touched, not with the history kept: the first and last affected
+    day bound the partitions while Spark plans, and a join with the affected days
+    leaves out those between.  Returns the affected days.
     """
     spark = new_lines.sparkSession
     day = target_day(run_date)
@@ -137,11 +135,8 @@ def restate_from_table(new_lines: DataFrame, table_root: str, quarantine_root: s
     ingest_ad_log(new_lines, table_root, quarantine_root)
     affected = ads.parse_log(new_lines, on_malformed="drop", keep=[]).select("day").distinct()
     events = read_event_table(spark, table_root)
-    listed = [r.day for r in affected.limit(MAX_LISTED_DAYS + 1).collect()]
-    if len(listed) <= MAX_LISTED_DAYS:
-        events = events.filter(F.col("day").isin(listed))
-    else:
-        events = events.join(affected, "day", "left_semi")
+    first, last = affected.agg(F.min("day"), F.max("day")).first()
+    events = events.filter(F.col("day").between(F.lit(first), F.lit(last))).join(affected, "day", "left_semi")
     write_day_partitions(ads.ctr_report(events).select(*REPORT_COLUMNS), report_root)
     return affected
 
@@ -154,6 +149,7 @@ def daily_ranking_job(events: DataFrame, counts_dir: str, ranked_dir: str,
     job) and writes every day in one file, ordered by impressions, ties by
     day.  An exception in the first stage stops the job before the second.
     """
+    check_apart(events.sparkSession, counts_dir, ranked_dir)
     write_tsv(ads.pv_by_day(events), counts_dir, mode=mode)
     counts = read_counts(spark=events.sparkSession, paths=counts_dir, on_invalid="fail",
                          key="day", count="pv")
@@ -186,7 +182,7 @@ def word_count_space_job(spark: SparkSession, inputs: list[str], output: str,
                          mode: str = "errorifexists") -> None:
     """Single-space word count of text files -> unordered ``(word,cnt)`` lines."""
     check_output(spark, inputs, output)
-    write_tuples(words.word_count(read_lines(spark, inputs), "space"), output, mode=mode)
+    write_tuples(words.word_count(read_lines(spark, inputs, keep_cr=True), "space"), output, mode=mode)
 
 
 INGEST_KEY = ["src_file", "offset"]

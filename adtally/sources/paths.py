@@ -31,25 +31,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matches(spark: SparkSession, path: str) -> list[str]:
+    """The existing files and folders that ``path``, which may be a glob pattern, stands for."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [fs.makeQualified(found.getPath()).toString().rstrip("/") for found in fs.globStatus(hpath) or []]
+
+
 def require_exists(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` exists (a glob pattern is passed through)."""
-    if any(ch in path for ch in "*?[{"):
-        return
-    if not exists(spark, path):
+    """Fail unless ``path`` exists or, as a glob pattern, matches something."""
+    if not exists(spark, path) and not matches(spark, path):
         raise FileNotFoundError(f"input path does not exist: {path}")
 
 
 def check_output(spark: SparkSession, inputs: list[str], output: str) -> None:
     """Refuse an output equal to, or inside, any input; inputs must exist.
 
-    Runs before anything is written or deleted, so a refused job changes
+    A glob pattern stands for everything that it matches.  Runs before anything is written or deleted, so a refused job changes
     nothing on disk.
     """
-    out = qualified(spark, output)
     for path in inputs:
         require_exists(spark, path)
-        src = qualified(spark, path)
-        if out == src or out.startswith(src + "/"):
-            raise PathConflictError(f"output {output} equals or lies inside input {path}")
-        if src.startswith(out + "/"):
-            raise PathConflictError(f"replacing output {output} would delete input {path}")
+        for found in {qualified(spark, path), *matches(spark, path)}:
+            check_apart(spark, found, output)
+
+
+def check_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output that equals ``source``, lies inside it or holds it."""
+    src, out = qualified(spark, source), qualified(spark, output)
+    if out == src or out.startswith(src + "/"):
+        raise PathConflictError(f"output {output} equals or lies inside input {source}")
+    if src.startswith(out + "/"):
+        raise PathConflictError(f"replacing output {output} would delete input {source}")

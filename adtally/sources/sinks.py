@@ -47,17 +47,17 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists",
     if inputs:
         check_output(df.sparkSession, inputs, path)
     line = F.concat_ws("\t", *[text_cell(F.col(c)) for c in df.columns]).alias("line")
-    if order_by:
+    if single_file:
+        # One task sorts and writes the file (spilling if need be), so the order does not
+        # depend on how earlier partitions are put together.
+        df = df.repartition(1)
+        if order_by:
+            df = df.sortWithinPartitions(*order_by)
+    elif order_by:
         df = df.orderBy(*order_by)
     elif sort_within_files:
         df = df.sortWithinPartitions(*sort_within_files)
-    lines = df.select(line)
-    if single_file:
-        # After a range-partitioned sort, coalescing reads the sorted ranges in
-        # order, so one file keeps the global order while the sort itself ran
-        # in parallel.
-        lines = lines.coalesce(1)
-    lines.write.mode(mode).text(path)
+    df.select(line).write.mode(mode).text(path)
 
 
 def tuple_lines(df: DataFrame, word: str = "word", count: str = "cnt") -> DataFrame:

@@ -17,14 +17,16 @@ COUNT_MODES = ("fail", "drop")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], glob: str | None = None,
-               with_source: bool = False, lf_only: bool = False) -> DataFrame:
+               with_source: bool = False, lf_only: bool = False,
+               keep_cr: bool = False) -> DataFrame:
     """One row per line (``line STRING``) of a file, or of every file in a folder.
 
     ``glob`` restricts the scan to matching file names.  With
     ``with_source`` the file path and the split start are kept as
     ``src_file`` / ``block_start``.  By default LF, CRLF and a lone CR all end
     a line; with ``lf_only`` only LF does and one CR before it is dropped, so
-    a CR inside a line stays part of it.
+    a CR inside a line stays part of it.  With ``keep_cr`` only LF ends a line
+    and every CR stays.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     for p in paths:
@@ -32,10 +34,10 @@ def read_lines(spark: SparkSession, paths: str | list[str], glob: str | None = N
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if lf_only:
+    if lf_only or keep_cr:
         reader = reader.option("lineSep", "\n")
     df = reader.load(paths)
-    if lf_only:
+    if lf_only and not keep_cr:
         df = df.withColumn("value", strip_cr(F.col("value")))
     if with_source:
         df = df.select("value", F.col("_metadata.file_path").alias("src_file"),
@@ -91,5 +93,5 @@ def parse_saved_counts(lines: DataFrame, on_invalid: str = "fail", line_col: str
 def read_counts(spark: SparkSession, paths: str | list[str], on_invalid: str = "fail",
                 key: str = "name", count: str = "cnt") -> DataFrame:
     """Read saved ``key<TAB>count`` text files back as ``(key, count BIGINT)``."""
-    parsed = parse_saved_counts(read_lines(spark, paths), on_invalid=on_invalid, keep=[])
+    parsed = parse_saved_counts(read_lines(spark, paths, lf_only=True), on_invalid=on_invalid, keep=[])
     return parsed.select(F.col("name").alias(key), F.col("cnt").alias(count))

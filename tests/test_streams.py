@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from adtally.operators import topics
 from adtally.streaming import jobs as streams
 from adtally.streaming.min_batch import read_released, replay_min_batch, start_min_batch
 from adtally.streaming.sinks import batch_writer, read_batches
@@ -83,17 +84,20 @@ def test_topic_ingest_drops_redeliveries_across_batches(spark, tmp):
     assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, None)]
 
 
-def test_topic_ingest_with_redelivery_horizon(spark, tmp):
+def test_topic_ingest_keeps_a_late_first_delivery(spark, tmp):
     topic, ckpt, table = (os.path.join(tmp, p) for p in ("topic", "ckpt", "table"))
     cfg = TopicConfig(topic="t", path=topic)
-    add_records(spark, topic, [rec(0, 0, "a"), rec(0, 1, "b"), rec(0, 1, "b")])
-    streams.run_to_end(streams.start_topic_ingest(stream_topic(spark, cfg), ckpt, table,
-                                                  redelivery_horizon="1 day"))
-    add_records(spark, topic, [rec(0, 0, "a"), rec(0, 2, "c", ts="2024-03-01 05:00:00")])
-    streams.run_to_end(streams.start_topic_ingest(stream_topic(spark, cfg), ckpt, table,
-                                                  redelivery_horizon="1 day"))
+    add_records(spark, topic, [rec(0, 5, "a", ts="2024-03-20 00:00:00")])
+    streams.run_to_end(streams.start_topic_ingest(stream_topic(spark, cfg), ckpt, table))
+    add_records(spark, topic, [rec(1, 0, "late", ts="2024-03-01 05:00:00"), rec(0, 5, "a", ts="2024-03-20 00:00:00")])
+    streams.run_to_end(streams.start_topic_ingest(stream_topic(spark, cfg), ckpt, table))
     got = sorted((r.partition, r.offset, r.key) for r in spark.read.parquet(table).collect())
-    assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "c")]
+    assert got == [(0, 5, "a"), (1, 0, "late")]
+
+
+def test_hour_of_a_time_beyond_the_timestamp_range_is_null(spark):
+    row = spark.createDataFrame([(2**63 - 1,), (3_600_001,)], "ms long").select(topics.hour_start(F.col("ms")).alias("h"))
+    assert [r.h is None for r in row.collect()] == [True, False]
 
 
 def test_key_counts_hourly_counts_each_record_once(spark, tmp):
