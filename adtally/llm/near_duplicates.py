@@ -32,7 +32,7 @@ SMALL_NODE = 300
 #: Levels of branching; a node still large then holds copies of one text, which share most tokens.
 MAX_DEPTH = 5
 #: Share of documents like the first one from which a large node counts as one crowd of near-copies.
-CROWDED = 0.95
+CROWDED = 0.5
 #: Documents on either side of a block that is compared on full sets.
 BLOCK = 300
 #: Standard errors that an estimate may lie below the threshold for a pair to be checked in full.
@@ -115,7 +115,7 @@ def _compare_nodes(least_alike: int, last: bool):
 
     Rows arrive sorted by node and id.  Memory holds one Arrow batch and at most
     ``SMALL_NODE`` rows besides, whatever the size of a node.  A large node whose
-    documents are nearly all alike would not part any more: all are paired with its
+    documents are mostly alike would not part any more: all are paired with its
     first one, as in nodes still large at the ``last`` level, and so belong to one crowd.
     """
     def large_node(node, ids, tokens, pivot, crowded):
