@@ -21,7 +21,7 @@ from adtally.llm.components import connected_components
 from adtally.session import checkpoint_root
 from adtally.sources.tables import read_table
 
-BLOCKS, CODEWORDS = 4, 16
+BLOCKS, CODEWORDS = 2, 256
 #: Filters that a vector passes on average, in each of the independent codes.
 FILTERS_PASSED, CODES = 24, 6
 
@@ -52,13 +52,12 @@ def _filters(seed: int):
                     for code, (turn, words) in enumerate(codes[size]):
                         turned = np.pad(vectors[at:at + 1000] @ turn, ((0, 0), (0, width * BLOCKS - size)))
                         scores = np.einsum("nbw,bwc->bnc", turned.reshape(-1, BLOCKS, width), words)
-                        n = scores.shape[1]
-                        left = (scores[0][:, :, None] + scores[1][:, None, :]).reshape(n, -1)
-                        right = (scores[2][:, :, None] + scores[3][:, None, :]).reshape(n, -1)
-                        # Only first halves that the best second half could lift over the threshold go on.
+                        left, right = scores
+                        n = len(left)
+                        # Only first codewords that the best second one could lift over the threshold go on.
                         row, first = np.nonzero(left >= least - right.max(axis=1, keepdims=True))
                         hit, second = np.nonzero(right[row] >= (least - left[row, first])[:, None])
-                        passed = (int(size) * CODES + code) * CODEWORDS**BLOCKS + first[hit] * CODEWORDS**2 + second
+                        passed = (int(size) * CODES + code) * CODEWORDS**BLOCKS + first[hit] * CODEWORDS + second
                         yield pa.RecordBatch.from_arrays(
                             [same.column("id").slice(at, n).take(pa.array(row[hit])),
                              same.column("label").slice(at, n).take(pa.array(row[hit])), pa.array(passed.astype(np.int64))],
