@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from adtally.llm.components import connected_components
-from adtally.session import checkpoint_root
+from adtally.llm.disk import prepare_checkpoints
 from adtally.sources.tables import read_table
 
 BLOCKS, CODEWORDS = 2, 256
@@ -83,7 +83,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, seed:
     pairs.  Vectors that are null, empty or zero, hold a null, NaN or infinite component or have
     no label link with nothing, nor do vectors of different lengths or rows without an id.
     """
-    checkpoint_root(vectors.sparkSession)
+    prepare_checkpoints(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                           F.col("embedding").cast("array<double>").alias("vector"))
     sound = (~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

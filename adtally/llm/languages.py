@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.disk import prepare_checkpoints
 from adtally.llm.textbytes import LOWER, mix, slices, text_bytes
-from adtally.session import checkpoint_root
 from adtally.sources.tables import read_table
 
 #: n-grams of so many bytes are counted in so many buckets.
@@ -98,7 +98,7 @@ def identify_languages(pages: DataFrame, profiles: dict[str, np.ndarray]) -> Dat
     text, declaration and address gets the commonest language.  Without profiles all
     languages are null.  Every row gives one row.
     """
-    checkpoint_root(pages.sparkSession)
+    prepare_checkpoints(pages.sparkSession)
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select("page_id", F.coalesce(declared, F.lit("")).alias("declared"),

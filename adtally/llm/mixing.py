@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.session import checkpoint_root
+from adtally.llm.disk import prepare_checkpoints
 from adtally.sources.tables import read_table
 
 #: The leading bits of a document's place in an epoch form its bucket.  Buckets are summed first,
@@ -47,7 +47,7 @@ def mix_sources(documents: DataFrame, tree: list[Column], weights: Mapping[tuple
     A text without words counts as one token.  Repeated rows share a place in
     the order and are taken together.  An empty table gives an empty one.
     """
-    checkpoint_root(documents.sparkSession)
+    prepare_checkpoints(documents.sparkSession)
     levels = [f"l{k}" for k in range(len(tree))]
     branch = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for c, name in zip(tree, levels)]
     text = F.coalesce("text", F.lit(""))

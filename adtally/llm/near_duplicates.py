@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.components import connected_components
+from adtally.llm.disk import prepare_checkpoints
 from adtally.llm.textbytes import mix, shingles, slices, text_bytes, word_hashes
-from adtally.session import checkpoint_root
 from adtally.sources.tables import read_table
 
 TOKENS = 64
@@ -205,7 +205,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     comparison, so copies cost no pairs.  Rows that share an id are one
     document.  A row without an id keeps a null component and is kept.
     """
-    checkpoint_root(documents.sparkSession)
+    prepare_checkpoints(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = texts.mapInArrow(_sketches(shingle_words), _SKETCH).checkpoint()
     identity = ["set_a", "set_b", "n_shingles"]

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.session import checkpoint_root
+from adtally.llm.disk import prepare_checkpoints
 from adtally.sources.tables import read_table
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
@@ -98,7 +98,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found by context).  Spans are (start, rank, end, kind) in code points, end exclusive, by
     start.  A null or empty text has none.
     """
-    checkpoint_root(documents.sparkSession)
+    prepare_checkpoints(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     for kind, pattern in FORMATS.items():

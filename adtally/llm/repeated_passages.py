@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.disk import prepare_checkpoints
 from adtally.llm.textbytes import mix, slices, text_bytes
-from adtally.session import checkpoint_root
 from adtally.sources.tables import read_table
 
 PASSAGE_BYTES = 50
@@ -236,7 +236,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     stay whole.  A null text is empty.  Repeated rows count as one document, so ids must not
     stand for different texts.  ``length`` lies between 11 and 127.
     """
-    checkpoint_root(documents.sparkSession)
+    prepare_checkpoints(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = texts.select("doc_id", F.octet_length("text").cast("long").alias("n"), F.md5("text").alias("digest")).checkpoint()
     buckets = 1 + (known.agg(F.sum("n")).first()[0] or 0) // BUCKET_BYTES
