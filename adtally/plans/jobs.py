@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.operators import ads, words
-from adtally.session import checkpoint_root
 from adtally.sources.paths import check_apart, check_output, exists
 from adtally.sources.sinks import write_tsv, write_tuples
 from adtally.sources.text import read_counts, read_lines, with_line_positions
@@ -186,50 +185,65 @@ def word_count_space_job(spark: SparkSession, inputs: list[str], output: str,
 
 
 INGEST_KEY = ["src_file", "offset"]
+EVENT_TABLE_SCHEMA = ("src_file string, offset long, area_id string, user_id string, view_type string, "
+                      "is_impression boolean, day string, file_day string")
+QUARANTINE_SCHEMA = "src_file string, offset long, line string, reason string, file_day string"
 
 
-def _merge_into(new_rows: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Upsert rows by (src_file, offset) into a partitioned Parquet table.
+def _with_file_day(rows: DataFrame) -> DataFrame:
+    """Adds the day in the name of a row's file, ``ad_data_<day>.txt``; ``other`` for other names."""
+    found = F.regexp_extract("src_file", r"ad_data_([0-9]+)\.txt$", 1)
+    return rows.withColumn("file_day", F.when(found != "", found).otherwise("other"))
 
-    The partitions of the files being loaded are read, combined with the new
-    rows, freed of repeated keys and written back with dynamic partition
-    overwrite, so loading a file twice never doubles its rows.  The merged
-    rows are checkpointed first, which cuts them loose from the files about to
-    be replaced.
-    """
-    spark = new_rows.sparkSession
-    checkpoint_root(spark)
-    merged = new_rows
-    if exists(spark, root):
-        old = spark.read.schema(new_rows.schema).parquet(root)
-        touched = new_rows.select("src_file").distinct()
-        merged = old.join(touched, "src_file", "left_semi").unionByName(new_rows)
-    merged = merged.dropDuplicates(INGEST_KEY).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(root))
 
+def _replace_rows(new: DataFrame, loaded: DataFrame, root: str, schema: str, partition_by: list[str]) -> None:
+    """Write ``new`` into a partitioned Parquet table in place of the rows that ``loaded`` names.
 
-def ingest_ad_log(lines: DataFrame, table_root: str, quarantine_root: str) -> None:
+    ``loaded`` has the file day and the file, or the file and offset, of the rows to
+    replace.  Only partitions of the loaded file days are read and written: their first and last day
+    bound the scan while Spark plans.  Spark writes beside the table and swaps whole partitions at
+    the end, so it may read what it replaces.  A partition that loses all its
+    rows is left with one row of nulls, which the read functions leave out.
+    """
+    spark = new.sparkSession
+    rows = new
+    if exists(spark, root):
+        first, last = loaded.agg(F.min("file_day"), F.max("file_day")).first()
+        old = (spark.read.schema(schema).parquet(root).where(F.col("file_day").between(F.lit(first), F.lit(last)))
+               .join(loaded.select("file_day").distinct(), "file_day", "left_semi"))
+        rows = old.join(loaded, loaded.columns, "left_anti").where("src_file IS NOT NULL").unionByName(new)
+        emptied = (old.select(*partition_by).distinct()
+                   .join(rows.select(*partition_by).distinct(), partition_by, "left_anti"))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    (rows.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
+
+
+def ingest_ad_log(lines: DataFrame, table_root: str, quarantine_root: str, whole_files: bool = True) -> None:
     """Load log lines ``(src_file, offset, line)`` into a typed event table.
 
-    Events go to ``table_root`` partitioned by their day (and file, so a
-    reload replaces exactly that file's rows); malformed lines go to
-    ``quarantine_root`` with their reason.  Safe to rerun on the same files.
+    Events go to ``table_root``, partitioned by their day and their file's day; malformed lines go
+    to ``quarantine_root`` with their reason.  The lines replace what both tables hold of their files, so a
+    corrected file can be loaded over the first version: changed, removed and repaired lines all count as they now are.
+    With ``whole_files=False``, for files that arrive in pieces, they replace only lines at the same offsets.
+    Of several texts given for one offset, the greatest is taken.
     """
-    events = (ads.parse_log(lines, on_malformed="drop", keep=INGEST_KEY)
+    lines = _with_file_day(lines.groupBy(*INGEST_KEY).agg(F.max("line").alias("line")))
+    loaded = lines.select("file_day", *(INGEST_KEY[:1] if whole_files else INGEST_KEY)).distinct()
+    keep = [*INGEST_KEY, "file_day"]
+    events = (ads.parse_log(lines, on_malformed="drop", keep=keep)
               .withColumn("is_impression", F.coalesce(F.col("view_type") == "1", F.lit(False))))
-    _merge_into(events, table_root, ["day", "src_file"])
-    _merge_into(ads.quarantine(lines, keep=INGEST_KEY), quarantine_root, ["src_file"])
-
-
-EVENT_TABLE_SCHEMA = T.StructType([
-    T.StructField("offset", T.LongType()), T.StructField("area_id", T.StringType()),
-    T.StructField("user_id", T.StringType()), T.StructField("view_type", T.StringType()),
-    T.StructField("is_impression", T.BooleanType()), T.StructField("day", T.StringType()),
-    T.StructField("src_file", T.StringType())])
+    _replace_rows(events, loaded, table_root, EVENT_TABLE_SCHEMA, ["day", "file_day"])
+    _replace_rows(ads.quarantine(lines, keep=keep), loaded, quarantine_root, QUARANTINE_SCHEMA, ["file_day"])
 
 
 def read_event_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The ingested event table with partition columns kept as text."""
-    return (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_root)
+    return (spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_root).where("src_file IS NOT NULL")
             .select("src_file", "offset", "area_id", "user_id", "view_type", "day", "is_impression"))
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """The malformed lines of all loaded files, with their reason."""
+    return (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).where("src_file IS NOT NULL")
+            .select("src_file", "offset", "line", "reason"))

@@ -72,3 +72,27 @@ def test_one_file_is_in_order_without_partition_coalescing(spark, tmp):
     [part] = [f for f in os.listdir(f"{tmp}/out") if f.startswith("part-")]
     with open(f"{tmp}/out/{part}") as lines:
         assert [int(x) for x in lines] == list(range(5000))
+
+
+def test_corrected_file_replaces_its_first_version(spark, tmp):
+    table, bad = f"{tmp}/events", f"{tmp}/bad"
+
+    def load(rows, **how):
+        jobs.ingest_ad_log(spark.createDataFrame(rows, "src_file string, offset long, line string"), table, bad, **how)
+
+    def state():
+        return (sorted((r.src_file[-6:-4], r.offset, r.area_id, r.day)
+                       for r in jobs.read_event_table(spark, table).collect()),
+                sorted((r.src_file[-6:-4], r.offset, r.line) for r in jobs.read_quarantine(spark, bad).collect()))
+
+    first, other = "logs/ad_data_20240301.txt", "logs/ad_data_20240302.txt"
+    load([(first, 0, "1\tu\t1\t20240301"), (first, 20, "broken"), (first, 30, "3\tu\t1\t20240229"),
+          (other, 0, "4\tu\t1\t20240301"), (other, 20, "bad")])
+    corrected = [(first, 0, "9\tu\t1\t20240301"), (first, 20, "2\tu\t1\t20240301")]
+    for _ in range(2):
+        load(corrected)
+        assert state() == ([("01", 0, "9", "20240301"), ("01", 20, "2", "20240301"), ("02", 0, "4", "20240301")],
+                           [("02", 20, "bad")])
+    load([(first, 0, "broken now")], whole_files=False)
+    assert state() == ([("01", 20, "2", "20240301"), ("02", 0, "4", "20240301")],
+                       [("01", 0, "broken now"), ("02", 20, "bad")])
