@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.disk import prepare_checkpoints
-from adtally.llm.textbytes import mix, slices, text_bytes
+from adtally.llm.textbytes import SLICE_BYTES, mix, slices, text_bytes
 from adtally.sources.tables import read_table
 
 PASSAGE_BYTES = 50
@@ -203,9 +203,33 @@ def _repeats(length: int):
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text compressed by itself, which shuffles a third less than Spark's own compression."""
+    codec = pa.Codec("zstd", 3)
+    for batch in slices(batches):
+        data, starts = text_bytes(batch.column("text"))
+        packed = [codec.compress(data[a:b].tobytes(), asbytes=True) for a, b in zip(starts[:-1], starts[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(starts)), pa.array(packed, pa.binary())],
+                                         names=["doc_id", "size", "packed"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts again, in batches of about ``SLICE_BYTES`` and at most one longer text."""
+    codec = pa.Codec("zstd", 3)
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        part = np.cumsum(sizes) // SLICE_BYTES
+        edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else []
+        for a, b in zip(edges[:-1], edges[1:]):
+            texts = [codec.decompress(x.as_buffer(), decompressed_size=int(n), asbytes=True) if n else b""
+                     for x, n in zip(batch.column("packed")[a:b], sizes[a:b])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(texts, pa.large_binary()),
+                                              batch.column("ranges")[a:b]], names=["doc_id", "text", "ranges"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each text outside its repeated ranges."""
-    for batch in slices(batches):
+    for batch in _unpack(batches):
         data, starts = text_bytes(batch.column("text"))
         kept, removed, spans = [], [], []
         for k, ranges in enumerate(batch.column("ranges")):
@@ -247,7 +271,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     dealt = texts.where(F.col("doc_id").isNotNull()).mapInArrow(_deal(buckets, length), _DEALT)
     found = dealt.groupBy("bucket").applyInArrow(_repeats(length), "doc_id long, start long, end long")
     ranges = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    packed = texts.mapInArrow(_pack, "doc_id long, size long, packed binary")
+    return packed.join(ranges, "doc_id", "left").select("doc_id", "size", "packed", "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
