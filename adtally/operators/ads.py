@@ -320,8 +320,8 @@ def user_retention(events: DataFrame) -> DataFrame:
 OFFSET_BLOCK = 1 << 26
 
 
-def duplicate_lines_by_file(lines: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Per file: lines, distinct line texts, and lines equal to the line before.
+def adjacent_repeats(lines: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per file: ``n_lines``, and ``n_adjacent_repeats`` lines equal to the line before.
 
     "Before" is by offset within the file.  A window over a whole file would
     put a large file in one task, so each file is cut into offset blocks: the
@@ -340,12 +340,16 @@ def duplicate_lines_by_file(lines: DataFrame, block: int = OFFSET_BLOCK) -> Data
         .select("src_file", "__blk", "__carry"))
     rows = (rows.join(carry, ["src_file", "__blk"], "left")
             .withColumn("__prev", F.coalesce(F.col("__prev"), F.col("__carry"))))
-    repeats = rows.groupBy("src_file").agg(
+    return rows.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("line") == F.col("__prev")).alias("n_adjacent_repeats"))
+
+
+def duplicate_lines_by_file(lines: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per file: lines, distinct line texts, and lines equal to the line before."""
     distinct = (lines.select("src_file", "line").distinct().groupBy("src_file")
                 .agg(F.count(F.lit(1)).alias("n_distinct")))
-    return (repeats.join(distinct, "src_file")
+    return (adjacent_repeats(lines, block).join(distinct, "src_file")
             .select("src_file", "n_lines", "n_distinct", "n_adjacent_repeats"))
 
 
@@ -420,3 +424,38 @@ def collector_quality(lines: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(late, n)), F.lit(0)).cast("bigint").alias("n_late"))
             .withColumn("malformed_share", F.col("n_malformed") / F.col("n_lines"))
             .withColumn("late_share", F.col("n_late") / F.col("n_lines")))
+
+
+def collector_duplicates(lines: DataFrame) -> DataFrame:
+    """Per folder of collected files and file day: lines, and lines repeating the one before in their file."""
+    folder = F.nullif(F.regexp_extract("src_file", r"([^/]+)/[^/]*\z", 1), F.lit(""))
+    return (adjacent_repeats(lines)
+            .groupBy(folder.alias("collector"), file_day(F.col("src_file")).alias("file_day"))
+            .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_adjacent_repeats").alias("n_repeats"))
+            .withColumn("repeat_share", F.col("n_repeats") / F.col("n_lines")))
+
+
+def reach_frequency(events: DataFrame) -> DataFrame:
+    """Per day and number of impressions seen: the users who saw so many, and their clicks."""
+    per_user = events.groupBy("day", "user_id").agg(*pv_click_aggs())
+    return (per_user.groupBy("day", F.col("pv").alias("views"))
+            .agg(F.count(F.lit(1)).alias("n_users"), F.sum("click").alias("click")))
+
+
+def ctr_change_points(events: DataFrame, deviations: float = 3.0, days: int = 30) -> DataFrame:
+    """Area-days whose click ratio is over ``deviations`` standard deviations from the area's trailing mean.
+
+    The mean and sample deviation cover the ``days`` calendar days before, of which
+    at least two must have impressions.  After equal ratios any other ratio is a change.
+    """
+    ratios = (with_click_ratio(area_day_counts(events).filter("pv > 0"))
+              .withColumn("__n", F.unix_date(day_to_date(F.col("day")))).filter("__n IS NOT NULL"))
+    before = Window.partitionBy("area_id").orderBy("__n").rangeBetween(-days, -1)
+    r = F.col("click_ratio")
+    # Equal ratios are compared as they are: their computed mean could differ in the last digit.
+    equal = F.min(r).over(before) == F.max(r).over(before)
+    return (ratios.withColumn("__days", F.count(r).over(before))
+            .withColumn("mean_ratio", F.when(equal, F.min(r).over(before)).otherwise(F.avg(r).over(before)))
+            .withColumn("sd_ratio", F.when(equal, 0.0).otherwise(F.stddev_samp(r).over(before)))
+            .filter((F.col("__days") >= 2) & (F.abs(r - F.col("mean_ratio")) > deviations * F.col("sd_ratio")))
+            .select("area_id", "day", "click_ratio", "mean_ratio", "sd_ratio"))

@@ -64,3 +64,26 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 def distinct_words_approx(lines: DataFrame, lg_k: int = 16, line_col: str = "line") -> DataFrame:
     """Estimated number of distinct whitespace words (HLL sketch, about 0.4% standard error)."""
     return tokenize(lines, "whitespace", line_col).agg(approx_distinct("token", lg_k).alias("n_words_est"))
+
+
+# ASCII characters other than letters and digits.
+_ASCII_MARKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``(src_file, rank, word, cnt, score)``.
+
+    Words are in lower case without ASCII marks at their ends.  The score is the word's count in
+    the file times ``ln(files / files holding the word)``, to six decimals; ties go by
+    word bytes.  Words are cleaned after counting, once per distinct token of a file.
+    """
+    word = F.regexp_replace(F.lower("word"), rf"\A{_ASCII_MARKS}|{_ASCII_MARKS}\z", "")
+    counts = (word_count_per_file(lines).groupBy("src_file", word.alias("word"))
+              .agg(F.sum("cnt").alias("cnt")).filter(F.col("word") != ""))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("__holding"))
+    n_files = counts.select(F.count_distinct("src_file")).scalar()
+    score = F.round(F.col("cnt") * F.ln(n_files / F.col("__holding")), 6)
+    best = Window.partitionBy("src_file").orderBy(F.desc("score"), "word")
+    return (counts.join(holding, "word").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("src_file", F.col("rank").cast("int").alias("rank"), "word", "cnt", "score"))

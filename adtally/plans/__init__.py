@@ -1,6 +1,6 @@
 """Named reports, whole jobs and models.
 
-* ``ad_reports``, ``word_reports``, ``topic_reports``, ``count_reports`` -
+* ``ad_reports``, ``timeline_reports``, ``word_reports``, ``topic_reports``, ``count_reports`` -
   ``(spark, data_dir) -> DataFrame`` reports over the Parquet tables, each
   with a DuckDB statement of the same result beside it.
 * ``jobs`` - file-to-file jobs: the report, the daily run and restatement,

@@ -446,3 +446,49 @@ FROM (
                                  AND f[4] COLLATE "C" < nullif(regexp_extract(src_file, 'ad_data_([0-9]{8})[^/]*$', 1), ''))
               AS BIGINT) AS n_late
   FROM parsed GROUP BY 1, 2)""")
+
+
+def collector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeating the line before them, per collector and file day."""
+    return ads.collector_duplicates(ad_lines(spark, data_dir))
+
+
+COLLECTOR_DUPLICATES_SQL = """
+SELECT *, n_repeats::DOUBLE / n_lines AS repeat_share FROM (
+  SELECT nullif(regexp_extract(src_file, '([^/]+)/[^/]*$', 1), '') AS collector,
+         nullif(regexp_extract(src_file, 'ad_data_([0-9]{8})[^/]*$', 1), '') AS file_day,
+         CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE line = prev) AS BIGINT) AS n_repeats
+  FROM (SELECT src_file, line, lag(line) OVER (PARTITION BY src_file ORDER BY "offset") AS prev FROM ad_log)
+  GROUP BY 1, 2)"""
+
+
+def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users saw how many ads each day, and how often they clicked."""
+    return ads.reach_frequency(ad_events(spark, data_dir))
+
+
+REACH_FREQUENCY_SQL = _with("""
+SELECT day, views, CAST(count(*) AS BIGINT) AS n_users, CAST(sum(click) AS BIGINT) AS click FROM (
+  SELECT day, user_id, CAST(sum(is_pv) AS BIGINT) AS views, count(*) - sum(is_pv) AS click
+  FROM events GROUP BY day, user_id)
+GROUP BY day, views""")
+
+
+def area_ctr_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-days whose click ratio leaves the range of the area's trailing month."""
+    return ads.ctr_change_points(ad_events(spark, data_dir), deviations=3.0, days=30)
+
+
+AREA_CTR_CHANGE_POINTS_SQL = _with("""
+, ratios AS (
+  SELECT area_id, day, click::DOUBLE / pv * 100 AS click_ratio, try_strptime(day, '%Y%m%d')::DATE AS d FROM counts
+  WHERE pv > 0 AND regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+),
+months AS (
+  SELECT c.area_id, c.day, c.click_ratio,
+         CASE WHEN min(p.click_ratio) = max(p.click_ratio) THEN min(p.click_ratio) ELSE avg(p.click_ratio) END AS mean_ratio,
+         CASE WHEN min(p.click_ratio) = max(p.click_ratio) THEN 0.0::DOUBLE ELSE stddev_samp(p.click_ratio) END AS sd_ratio
+  FROM ratios c JOIN ratios p ON p.area_id = c.area_id AND p.d < c.d AND p.d >= c.d - INTERVAL 30 DAY
+  GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT * FROM months WHERE abs(click_ratio - mean_ratio) > 3 * sd_ratio""").replace(")\n, ratios", "),\nratios")

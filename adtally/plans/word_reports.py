@@ -105,3 +105,24 @@ def heavy_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct whitespace words (HLL sketch)."""
     return words.distinct_words_approx(text_lines(spark, data_dir))
+
+
+def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the rest of the corpus."""
+    return words.file_keywords(text_lines(spark, data_dir), k=10)
+
+
+BOOK_KEYWORDS_SQL = _with(r"""
+, book_words AS (
+  SELECT src_file, word, CAST(count(*) AS BIGINT) AS cnt FROM (
+    SELECT src_file, regexp_replace(regexp_replace(lower(token), '^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+', ''),
+                                    '[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+$', '') AS word FROM ws_tokens)
+  WHERE word <> '' GROUP BY src_file, word
+),
+scored AS (
+  SELECT *, round(cnt * ln((SELECT count(DISTINCT src_file) FROM book_words)::DOUBLE
+                           / count(*) OVER (PARTITION BY word)), 6) AS score FROM book_words
+)
+SELECT src_file, CAST(rank AS INTEGER) AS rank, word, cnt, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY score DESC, word COLLATE "C") AS rank FROM scored)
+WHERE rank <= 10""").replace(")\n\n, book", "),\nbook").replace(")\n, book", "),\nbook")
