@@ -272,11 +272,20 @@ def user_day_activity(events: DataFrame) -> DataFrame:
 
 
 def user_totals(events: DataFrame) -> DataFrame:
-    """Per user: impressions, clicks, events and first day, over all days."""
-    pv = F.count_if(is_impression(F.col("view_type")))
-    return events.groupBy("user_id").agg(
-        pv.alias("pv"), (F.count(F.lit(1)) - pv).alias("click"),
-        F.count(F.lit(1)).alias("n_events"), F.min("day").alias("first_day"))
+    """Per user: impressions and clicks over all days."""
+    return events.groupBy("user_id").agg(*pv_click_aggs())
+
+
+def user_history(events: DataFrame) -> DataFrame:
+    """Per user: clicks, events, active days and first day.
+
+    The least day is taken over one row per user and day: a minimum of text over the raw
+    events would sort them all.
+    """
+    per_day = events.groupBy("user_id", "day").agg(*pv_click_aggs())
+    return per_day.groupBy("user_id").agg(
+        F.sum("click").alias("click"), F.sum(F.col("pv") + F.col("click")).alias("n_events"),
+        F.count(F.lit(1)).alias("n_days"), F.min("day").alias("first_day"))
 
 
 def top_clickers(events: DataFrame, k: int = 100) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.ratio import click_ratio
-from adtally.operators.ads import user_totals
+from adtally.operators.ads import user_history, user_totals
 
 GENDERS = ("male", "female")
 AGE_RANGE = (1, 120)
@@ -45,14 +45,16 @@ def profile_clean(profiles: DataFrame) -> DataFrame:
     An attribute keeps its value when all of the user's non-NULL cleaned
     values agree (min equals max), else it is NULL and the user is flagged.
     """
-    rows = clean_profile_rows(profiles)
+    # Genders are compared by position in GENDERS: a minimum of text would sort the rows.
+    known = F.array(*map(F.lit, GENDERS))
+    rows = clean_profile_rows(profiles).withColumn("gender", F.array_position(known, F.col("gender")))
     age, age_c = _agreed("age")
     gender, gender_c = _agreed("gender")
     score, score_c = _agreed("score")
     return (rows.groupBy("user_id")
             .agg(age, gender, score, (age_c | gender_c | score_c).alias("conflict"),
                  F.count(F.lit(1)).alias("n_rows"))
-            .select("user_id", F.col("age").cast("int"), "gender", F.col("score").cast("int"),
+            .select("user_id", F.col("age").cast("int"), F.get(known, F.col("gender").cast("int") - 1).alias("gender"), F.col("score").cast("int"),
                     "conflict", "n_rows"))
 
 
@@ -93,5 +95,5 @@ def ctr_by_age_band(events: DataFrame, profiles: DataFrame) -> DataFrame:
 def users_without_profile(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Event users with no profile row at all, with event count and first day."""
     known = profiles.select("user_id").distinct()
-    return (user_totals(events).join(known, "user_id", "left_anti")
+    return (user_history(events).join(known, "user_id", "left_anti")
             .select("user_id", "n_events", "first_day"))

@@ -1,88 +1,39 @@
-"""Bounded-memory summaries that Spark has no built-in for.
+"""Frequent items from Spark's built-in frequent-items sketches.
 
-Frequent items use the Misra-Gries summary: each task keeps at most ``k``
-counters over its share of the stream, then the per-task summaries are summed
-by a ``groupBy``.  Summing Misra-Gries summaries is a valid merge: every
-estimate is an undercount by at most ``N / (k + 1)`` for ``N`` items in total.
-Only the counting runs in Python (``mapInPandas``, Arrow batches); Spark
-partitions the input and merges the summaries.
+Every task folds its share of the rows into one sketch of bounded size, and the
+sketches are merged in two levels, so that no task merges those of the whole
+cluster at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "item string, cnt long"
-
-
-def _counter_merge(k: int):
-    """The Misra-Gries merge for ``k`` counters, as a closure.
-
-    Built as a closure so that the function shipped to tasks carries its own
-    code and tasks do not need this package installed.
-    """
-    def merge(counters: pd.Series, batch: pd.Series) -> pd.Series:
-        merged = counters.add(batch.value_counts(), fill_value=0)
-        if len(merged) > k:
-            cut = merged.nlargest(k + 1).iloc[-1]
-            merged = merged[merged > cut] - cut
-        return merged
-    return merge
-
-
-def misra_gries_update(counters: pd.Series, batch: pd.Series, k: int) -> pd.Series:
-    """Fold one batch of items into at most ``k`` counters.
-
-    The batch's exact counts are a zero-error summary; adding it and then
-    subtracting the (k+1)-th largest counter from all counters (dropping those
-    that fall to zero) is the standard Misra-Gries merge.
-    """
-    return _counter_merge(k)(counters, batch)
-
-
-# Items gathered before each counter merge; merging costs O(k), so merging
-# rarely keeps the pass cheap while memory stays bounded.
-MERGE_EVERY = 200_000
-
-
-def _summarise(k: int, col: str):
-    merge = _counter_merge(k)
-    every = MERGE_EVERY
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        pending, held = [], 0
-        for pdf in batches:
-            items = pdf[col].dropna()
-            pending.append(items)
-            held += len(items)
-            if held >= every:
-                counters = merge(counters, pd.concat(pending, ignore_index=True))
-                pending, held = [], 0
-        if held:
-            counters = merge(counters, pd.concat(pending, ignore_index=True))
-        yield pd.DataFrame({"item": counters.index.astype(object),
-                            "cnt": counters.values.astype("int64")})
-    return run
+#: Groups in which the tasks' sketches are merged before the last merge.
+MERGE_GROUPS = 64
 
 
 def frequent_items(items: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """Items occurring at least ``support * N`` times, with estimated counts.
 
-    Every item with a true count of at least ``support * N`` is returned;
-    no item below ``(support - error) * N`` is; each estimate is within
-    ``error * N / 2`` of the truth.  Memory per task is ``O(1 / error)``.
+    Every item with a true count of at least ``support * N`` is returned; no item below
+    ``(support - error) * N`` is; each estimate is at most ``error * N`` above the truth and
+    never below it.  NULL items do not count.  The items are read once, and memory per task is
+    ``O(1 / error)``.
     """
-    k = math.ceil(2.0 / error)
-    summary = items.select(col).mapInPandas(_summarise(k, col), SUMMARY_SCHEMA)
-    merged = summary.groupBy("item").agg(F.sum("cnt").alias("cnt"))
-    # The item total is a scalar subquery: a plain count, evaluated once by
-    # the JVM, with no join.
-    n_items = items.select(F.count(F.col(col))).scalar()
-    threshold = (F.lit(support) - F.lit(error) / 2) * n_items
-    return merged.filter(F.col("cnt") >= threshold).select("item", "cnt")
+    # A sketch over m slots, three quarters of them used, is off by at most 3.5 / m of all items.
+    tracked = math.ceil(0.75 * 3.5 / (error / 2))
+    reported = math.ceil(1 / (support - error)) + 1
+    partial = (items.where(F.col(col).isNotNull())
+               .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+               .agg(F.expr(f"approx_top_k_accumulate(`{col}`, {tracked})").alias("sketch"),
+                    F.count(F.lit(1)).alias("n")))
+    # Grouped by a constant, no rows give no sketch; an ungrouped aggregate would estimate from a null one.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    return (merged.select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {reported}))"))
+            .where(F.col("count") >= support * F.col("n"))
+            .select("item", F.col("count").alias("cnt")))

@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.adlog import day_to_date, is_impression
@@ -23,29 +23,37 @@ from adtally.sources.tables import read_table
 
 # Share of events held out for evaluation, chosen by a hash of the event id.
 TEST_SHARE = 0.2
+# What the click model knows of an event, besides the user's profile.
+VISIT = ["user_id", "area_id", "day"]
 
 
-def event_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per event: click label, area, weekday and the user's clean profile.
+def held_out() -> Column:
+    """Whether an event, known by its file and offset, is kept for evaluation."""
+    return F.abs(F.xxhash64("src_file", "offset")) % 1000 < int(TEST_SHARE * 1000)
 
-    Missing profile values become neutral numbers plus a 0/1 flag, so an
-    event without a profile still scores.
+
+def visit_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per user, area and day: training impressions and clicks, weekday and the user's clean profile.
+
+    The model sees nothing else of an event, so events are summed before they meet the
+    profiles, and a very active user brings few rows.  Missing profile values become neutral
+    numbers plus a 0/1 flag, so an event without a profile still scores.
     """
     clean = prof.profile_clean(profiles).select("user_id", "age", "gender", "score")
+    shown, training = is_impression(F.col("view_type")), ~held_out()
+    visits = events.groupBy(*VISIT).agg(F.count_if(training & shown).alias("train_pv"),
+                                        F.count_if(training).alias("train_events"))
     d = day_to_date(F.col("day"))
-    joined = events.join(clean, "user_id", "left")
     # Category values get a prefix: MLlib cannot name a feature after an empty string.
-    return joined.select(
-        "src_file", "offset", "user_id", "area_id", "day",
+    return visits.join(clean, "user_id", "left").select(
+        *VISIT, "train_pv", (F.col("train_events") - F.col("train_pv")).alias("train_clicks"),
         F.concat(F.lit("area:"), F.col("area_id")).alias("area_cat"),
-        F.when(is_impression(F.col("view_type")), 0.0).otherwise(1.0).alias("label"),
         F.coalesce(F.dayofweek(d), F.lit(0)).cast("string").alias("weekday"),
         F.coalesce(F.col("gender"), F.lit("unknown")).alias("gender"),
         F.coalesce(F.col("age"), F.lit(0)).cast("double").alias("age"),
         F.col("age").isNull().cast("double").alias("age_missing"),
         F.coalesce(F.col("score"), F.lit(0)).cast("double").alias("score"),
-        F.col("score").isNull().cast("double").alias("score_missing"),
-        (F.abs(F.xxhash64("src_file", "offset")) % 1000 < int(TEST_SHARE * 1000)).alias("is_test"))
+        F.col("score").isNull().cast("double").alias("score_missing"))
 
 
 def click_pipeline() -> Pipeline:
@@ -55,29 +63,34 @@ def click_pipeline() -> Pipeline:
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in cats]
                           + ["age", "age_missing", "score", "score_missing"], outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label", featuresCol="features")
+    lr = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label", featuresCol="features",
+                            weightCol="weight")
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
-def train_click_model(features: DataFrame):
-    """Fit the click model on the events not held out."""
-    return click_pipeline().fit(features.filter(~F.col("is_test")))
+def train_click_model(visits: DataFrame) -> PipelineModel:
+    """Fit the click model on the events not held out, each visit weighted by its clicks and impressions."""
+    outcomes = F.expr("stack(2, 1D, double(train_clicks), 0D, double(train_pv)) AS (label, weight)")
+    rows = visits.select("*", outcomes).where("weight > 0").cache()
+    try:
+        return click_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
-def score_clicks(model, features: DataFrame) -> DataFrame:
-    """Every event with its predicted click probability.
+def click_probability(model: PipelineModel, visits: DataFrame) -> DataFrame:
+    """The predicted click probability of every user, area and day.
 
     The feature stages run as fitted; the logistic function itself is written
     with built-in array expressions over the fitted coefficients, so scoring
     stays in generated code.
     """
     lr = model.stages[-1]
-    prepared = PipelineModel(model.stages[:-1]).transform(features)
+    prepared = PipelineModel(model.stages[:-1]).transform(visits)
     weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
     margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
                          F.lit(0.0), lambda acc, y: acc + y) + F.lit(float(lr.intercept))
-    return prepared.select("src_file", "offset", "user_id", "area_id", "day", "label",
-                           (1.0 / (1.0 + F.exp(-margin))).alias("p_click"), "is_test")
+    return prepared.select(*VISIT, (1.0 / (1.0 + F.exp(-margin))).alias("p_click"))
 
 
 def held_out_auc(scored: DataFrame) -> float:
@@ -89,10 +102,12 @@ def held_out_auc(scored: DataFrame) -> float:
 
 def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 80% of the events, then score all events with a click probability."""
-    features = event_features(ad_events(spark, data_dir, keep=["src_file", "offset"]),
-                              read_table(spark, data_dir, "user_profile")).cache()
-    model = train_click_model(features)
-    return score_clicks(model, features)
+    events = ad_events(spark, data_dir, keep=["src_file", "offset"])
+    visits = visit_features(events, read_table(spark, data_dir, "user_profile"))
+    scores = click_probability(train_click_model(visits), visits)
+    label = F.when(is_impression(F.col("view_type")), 0.0).otherwise(1.0)
+    return events.join(scores, VISIT).select(
+        "src_file", "offset", *VISIT, label.alias("label"), "p_click", held_out().alias("is_test"))
 
 
 SEGMENTS = 5
@@ -100,10 +115,8 @@ SEGMENTS = 5
 
 def user_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per user: activity (events, click share, active days) and clean age and score."""
-    totals = ads.user_totals(events)
-    days = events.groupBy("user_id").agg(F.count_distinct("day").alias("n_days"))
     clean = prof.profile_clean(profiles).select("user_id", "age", "score")
-    return (totals.join(days, "user_id").join(clean, "user_id", "left")
+    return (ads.user_history(events).join(clean, "user_id", "left")
             .select("user_id", "n_events", "n_days",
                     (F.col("click") / F.col("n_events")).alias("click_share"),
                     F.col("age"), F.col("score"),

@@ -94,7 +94,7 @@ WORD_COUNT_PER_FILE_SQL = _with(
 def heavy_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words holding at least 0.1% of all tokens, from a bounded-memory summary.
 
-    Estimates are within 0.005% of the token count; nothing under 0.09% is
+    Estimates are within 0.01% of the token count; nothing under 0.09% is
     reported.
     """
     tokens = words.tokenize(text_lines(spark, data_dir), "whitespace")

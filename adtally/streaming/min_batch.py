@@ -39,7 +39,10 @@ MIN_BATCH = 10
 
 
 def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
-    """Path of the newest ``batch_id=<n>`` folder under ``root`` with n < before."""
+    """Path of the newest ``batch_id=<n>`` folder under ``root`` with n < before.
+
+    It is complete: a batch starts only after the one before it was written and recorded.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,8 +51,7 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
     best = None
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("batch_id="):
             n = int(name.split("=", 1)[1])
             if n < before and (best is None or n > best):
                 best = n

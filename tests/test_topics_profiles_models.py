@@ -126,6 +126,22 @@ def test_click_model_held_out(spark, small_dir):
     assert 0.0 <= models.held_out_auc(scored) <= 1.0
 
 
+def test_click_model_ranks_clicks_of_an_area_that_draws_them(spark, tmp_path):
+    # Made-up log: nine in ten events of area "a" are clicks, one in ten elsewhere; one user has a third of all rows.
+    from adtally.plans import models
+    number = F.col("id")
+    click = (number % 10 == 0) != (number % 2 == 0)
+    spark.range(4000).select(
+        F.concat_ws("\t", F.when(number % 2 == 0, "a").otherwise("b"), F.when(number % 3 == 0, "hot").otherwise(
+            F.concat(F.lit("u"), (number % 50).cast("string"))), F.when(click, "2").otherwise("1"),
+            F.lit("20240301")).alias("line"), number.alias("offset"), F.lit("log").alias("src_file")
+    ).write.parquet(f"{tmp_path}/ad_log.parquet")
+    spark.createDataFrame([("hot", 30, "male", 1)], "user_id string, age int, gender string, score int"
+                          ).write.parquet(f"{tmp_path}/user_profile.parquet")
+    scored = models.click_propensity_model(spark, str(tmp_path))
+    assert scored.count() == 4000 and models.held_out_auc(scored) > 0.8
+
+
 def test_segments_are_nearest_centres(spark, small_dir):
     from adtally.plans import models
     from adtally.plans.ad_reports import ad_events

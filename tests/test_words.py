@@ -77,18 +77,6 @@ def test_top_words_ties_by_bytes(spark):
     assert got == [(1, "c", 5), (2, "B", 2), (3, "a", 2)]
 
 
-def test_misra_gries_update_bounds():
-    import pandas as pd
-    counters = pd.Series(dtype="int64")
-    stream = ["a"] * 50 + ["b"] * 30 + list("cdefghij") * 3
-    for i in range(0, len(stream), 7):
-        counters = sketches.misra_gries_update(counters, pd.Series(stream[i:i + 7]), k=3)
-    assert len(counters) <= 3
-    true = Counter(stream)
-    for item, est in counters.items():
-        assert true[item] - len(stream) / 4 <= est <= true[item]
-
-
 def test_frequent_items_guarantees(spark):
     # A made-up skewed stream: word i appears about 2000 / (i + 1) times.
     items = [f"w{i}" for i in range(300) for _ in range(max(1, 2000 // (i + 1)))]
@@ -105,6 +93,26 @@ def test_frequent_items_guarantees(spark):
         assert abs(est - true[w]) <= error * n
 
 
+def test_frequent_items_with_more_words_than_counters(spark):
+    # A made-up stream of 600,000 items, 300,000 of them distinct, dealt over several tasks.
+    number = F.col("id")
+    items = spark.range(0, 600_000, 1, 6).select(
+        F.when(number % 400 == 0, "often").when(number % 1050 == 1, "between").when(number % 1200 == 2, "seldom")
+        .when(number % 5000 != 3, F.concat(F.lit("w"), (number % 300_000).cast("string"))).alias("token"))
+    n = items.where("token IS NOT NULL").count()
+    true = {r.token: r["count"] for r in items.where("token NOT LIKE 'w%'").groupBy("token").count().collect()}
+    got = {r.item: r.cnt for r in sketches.frequent_items(items, "token", 0.001, 0.0001).collect()}
+    assert "often" in got and set(got) <= {"often", "between"}
+    assert all(0 <= est - true[word] <= 0.0001 * n for word, est in got.items())
+    assert sketches.frequent_items(items.limit(0), "token", 0.001, 0.0001).collect() == []
+
+
+def test_heavy_words_read_the_text_once_without_python(spark, small_dir):
+    from adtally.plans import word_reports
+    plan = word_reports.heavy_words_approx(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Pandas" not in plan
+
+
 def test_distinct_words_estimate(spark, small_dir):
     from adtally.plans import word_reports
     exact = word_reports.word_count(spark, small_dir).count()
