@@ -1,9 +1,9 @@
 """Personal data in texts: fixed formats first, then identifiers found by their context.
 
 Emails, IP addresses, card and phone numbers are found by their format.  They
-then serve as seeds: the words around them become patterns, patterns and
-number-like tokens score each other over a few rounds, and tokens that stand where
-personal data usually stands are added.  Everything runs as Spark SQL
+then serve as seeds: the words before and after them become patterns, patterns and
+candidates (numbers in any grouping, and addresses spelled out) score each other over a few
+rounds, and candidates that stand where personal data usually stands are added.  Everything runs as Spark SQL
 expressions, joins and aggregates.
 """
 
@@ -30,11 +30,23 @@ FORMATS = {
 }
 #: A token with five digits or more, without the punctuation that ends it.
 NUMBER_LIKE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){5}(?:[^\s]*[^\s.,;:!?)])?"
+_GROUP = r"(?![0-9]++(?:\.[0-9]++){3})(?:\([0-9]++\)|[0-9]++)(?:[()/.-]*+[0-9]++)*+(?![^\s.,;:!?)])"
+#: Groups of digits with spaces between them, as in "0171 555 0199".
+SPACED_NUMBER = rf"(?<![^\s(:]){_GROUP}(?:\x20(?:[/-]\x20)?{_GROUP})++"
+_DOT = r"(?:\s*+[\[({<]\s*+dot\s*+[\])}>]\s*+|\s++dot\s++)"
+_AT = r"\s*+(?:@|[\[({<]\s*+at\s*+[\])}>]|(?<=\s)at(?=\s))\s*+"
+_NAME = r"\p{L}\p{N}._%+-"
+_HOST = rf"[\p{{L}}\p{{N}}-]++(?:(?:\.|{_DOT})[\p{{L}}\p{{N}}-]++)++"
+#: An address with its signs spelled out or set apart, as in "jo [at] example dot org".  In "me at jo.b at
+#: example.org", the name is "jo.b".
+SPELLED_ADDRESS = rf"(?i)(?<![{_NAME}])[{_NAME}]++(?:{_DOT}[{_NAME}]++){{0,5}}+{_AT}{_HOST}(?!{_AT}{_HOST})"
+#: Candidates that only their context can tell to be personal data.
+CANDIDATES = {"token": NUMBER_LIKE, "number": SPACED_NUMBER, "address": SPELLED_ADDRESS}
 
 ROUNDS = 3
 #: Distinct known identifiers that a pattern must have been seen around.
 MIN_SUPPORT = 3
-#: Share of known identifiers among all number-like tokens of a pattern, and the least score of an added token.
+#: Share of known identifiers among all candidates of a pattern, and the least score of an added candidate.
 MIN_CONFIDENCE = 0.7
 #: Characters read on either side for the context.
 CONTEXT = 60
@@ -63,22 +75,30 @@ def _valid(kind: str, found: Column) -> Column:
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches in order: start and end in code points, the kind, the text found and the text around."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    zipped = F.arrays_zip(found.alias("found"), F.split(text, pattern, -1).alias("gap"))
-    empty = F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string,found:string,before:string>>)")
+    after = F.regexp_extract_all(text, F.lit(rf"{pattern}(?=((?s:.{{0,{CONTEXT}}})))"), F.lit(1))
+    zipped = F.arrays_zip(found.alias("found"), after.alias("after"), F.split(text, pattern, -1).alias("gap"))
+    empty = F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string,found:string,before:string,after:string>>)")
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["gap"])
         end = start + F.length(item["found"])
+        before = F.right(F.concat(state["tail"], item["gap"]), F.lit(CONTEXT))
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
-                        item["found"].alias("found"), F.right(item["gap"], F.lit(CONTEXT)).alias("before"))
+                        item["found"].alias("found"), before.alias("before"), item["after"].alias("after"))
         return F.struct(F.coalesce(end, start).alias("at"),
+                        F.right(F.concat(before, F.coalesce(item["found"], F.lit(""))), F.lit(CONTEXT)).alias("tail"),
                         F.when(item["found"].isNotNull(), F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+    spans = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("spans")),
+                        step, lambda s: s["spans"])
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
+def _overlaps(spans: str) -> Callable[[Column], Column]:
+    return lambda a: F.exists(spans, lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"]))
+
+
 def _in_order(spans: Column) -> Column:
     """Spans by start, then kind as listed in ``FORMATS``, as (start, rank, end, kind)."""
     ranks = F.create_map(*[F.lit(x) for k, kind in enumerate(FORMATS) for x in (kind, k)])
@@ -101,13 +121,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     prepare_checkpoints(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    for kind, pattern in FORMATS.items():
+    for kind, pattern in (FORMATS | CANDIDATES).items():
         rows = rows.withColumn(f"_{kind}", _matches(F.col("text"), kind, pattern))
-    rows = rows.withColumn("_other", _matches(F.col("text"), "other", NUMBER_LIKE))
     base = F.concat(*[F.filter(f"_{kind}", _of_format(kind)) for kind in FORMATS])
-    marked = rows.select("doc_id", "text_hash", base.alias("known"), "_other").withColumn(
-        "other", F.filter("_other", lambda o: ~F.exists(
-            "known", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))).drop("_other").checkpoint()
+    apart = lambda kind: F.filter(f"_{kind}", lambda c: ~_overlaps("known")(c))
+    five_digits = lambda c: F.length(F.regexp_replace(c["found"], "[^0-9]", "")) >= 5
+    # A token inside a spaced number may be the identifier by itself, but counts as no candidate of its own.
+    tokens = F.transform(apart("token"), lambda c: c.withField("kind", F.when(_overlaps("_number")(c), "part").otherwise("number")))
+    marked = (rows.withColumn("known", base).withColumn("_number", F.filter(apart("number"), five_digits))
+              .select("doc_id", "text_hash", "known", F.concat("_number", tokens, apart("address")).alias("other")).checkpoint())
 
     added = _found_by_context(marked)
     key = ["doc_id", "text_hash"]
@@ -119,17 +141,29 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return joined.select(*key, _in_order(F.col("known")).alias("base"), _in_order(both).alias("spans"))
 
 
+def _context(side: str, word: int) -> Column:
+    """Two words next to a mention, from the ``word``-th on; a line break stands for each that the text lacks."""
+    words = F.regexp_extract_all(F.lower(side), F.lit(r"\S+"), F.lit(0))
+    missing = F.array_repeat(F.when(F.length(side) < CONTEXT, "\n").otherwise(""), 2)
+    return F.array_join(F.slice(F.concat(missing, words) if word < 0 else F.concat(words, missing), word, 2), " ")
+
+
 def _found_by_context(marked: DataFrame) -> DataFrame:
-    """Number-like tokens that stand in the contexts of known personal data, as spans per document."""
-    mention = marked.select("doc_id", "text_hash", F.explode(F.concat("known", "other")).alias("s"))
-    words = F.regexp_extract_all(F.lower("s.before"), F.lit(r"\S+"), F.lit(0))
-    mention = (mention.withColumn("words", words).where(F.size("words") >= 2)
-               .select("doc_id", "text_hash", "s.start", "s.end", "s.kind", "s.found",
-                       F.concat_ws(" ", F.slice("words", -2, 2)).alias("pattern")))
-    edges = mention.groupBy("pattern", "found", "kind").agg(F.count("*").alias("times")).checkpoint()
-    known = edges.where("kind <> 'other'").select("pattern", "found", "kind", F.lit(1.0).alias("score"))
-    unknown = edges.where("kind = 'other'").select("pattern", "found")
-    all_found = edges.groupBy("pattern").agg(F.count("*").alias("n"))
+    """Candidates that stand in the contexts of known personal data, as spans per document.
+
+    Addresses are judged by the contexts of emails, numbers by those of the other kinds.
+    """
+    mention = marked.select("doc_id", "text_hash", F.explode(F.concat("known", "other")).alias("s")).select(
+        "doc_id", "text_hash", "s.*")
+    # Words hold no white space, so a tab can mark the mention's own place.
+    sides = F.array(F.concat(_context("before", -2), F.lit("\t")), F.concat(F.lit("\t"), _context("after", 1)))
+    edges = (mention.select("found", "kind", F.explode(sides).alias("words")).where(F.col("words").rlike(r"\S"))
+             .select(F.struct(F.col("kind").isin("email", "address").alias("address"), "words").alias("pattern"), "found", "kind")
+             .distinct().checkpoint())
+    known = edges.where(F.col("kind").isin(*FORMATS)).select("pattern", "found", "kind", F.lit(1.0).alias("score"))
+    unknown = (edges.where(~F.col("kind").isin(*FORMATS)).groupBy("pattern", "found")
+               .agg(F.max(F.col("kind") != "part").alias("whole")))
+    all_found = edges.where("kind <> 'part'").groupBy("pattern").agg(F.count("*").alias("n"))
     scored = known
     for _ in range(ROUNDS):
         patterns = (scored.groupBy("pattern", "kind").agg(F.sum("score").alias("weight"))
@@ -138,10 +172,10 @@ def _found_by_context(marked: DataFrame) -> DataFrame:
                     .select("pattern", "kind", (F.col("weight") / (F.col("n") + 1)).alias("confidence")))
         instances = (unknown.join(patterns, "pattern").groupBy("found", "kind")
                      .agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("score")))
-        scored = known.union(unknown.join(instances, "found").select("pattern", "found", "kind", "score"))
+        scored = known.union(unknown.where("whole").join(instances, "found").select("pattern", "found", "kind", "score"))
     taken = (instances.where(F.col("score") >= MIN_CONFIDENCE).groupBy("found")
              .agg(F.max_by("kind", F.struct("score", "kind")).alias("as_kind")))
-    return (mention.where("kind = 'other'").join(taken, "found").groupBy("doc_id", "text_hash")
+    return (mention.where(~F.col("kind").isin(*FORMATS)).join(taken, "found").groupBy("doc_id", "text_hash")
             .agg(F.collect_set(F.struct("start", "end", F.col("as_kind").alias("kind"))).alias("added")))
 
 

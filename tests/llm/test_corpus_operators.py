@@ -156,6 +156,21 @@ def test_personal_data_by_format_and_by_context(spark):
     assert clean[0] == "please call my office at <PHONE> today" and clean[9] == texts[9] and clean[11] is None
 
 
+def test_context_finds_spaced_numbers_spelled_addresses_and_text_edges(spark):
+    # All numbers and addresses are made up for the test.
+    texts = [f"please call my office at +1 (389) 555-{k:04d} today" for k in range(8)]
+    texts += [f"Phone: +1 (389) 556-{k:04d}" for k in range(8)] + [f"+1 (389) 557-{k:04d} reaches me" for k in range(8)]
+    texts += [f"write to me at jo{k}@example.org or a{k}@example.com" for k in range(8)]
+    hidden = {"please call my office at {} today": ["0171 555 0199", "(030) 5550123", "555-0123-77"],
+              "Phone: {}": ["555-0123-78", "01632 960 123"], "{} reaches me": ["555 0123 79"],
+              "write to me at {} or never": ["jo [at] example.org", "jo.b at example dot org", "jo (AT) example (DOT) org"]}
+    hidden = [(form, x) for form, found in hidden.items() for x in found]
+    plain = ["the parts 0171 555 0188 are out", "we met at example.net once", "555-0123-66"]
+    table = spark.createDataFrame(list(enumerate(texts + [f.format(x) for f, x in hidden] + plain)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(table).orderBy("doc_id").collect()][len(texts):]
+    assert clean == [f.format("<EMAIL>" if "write" in f else "<PHONE>") for f, _ in hidden] + plain
+
+
 def test_mix_meets_weights_and_hands_shortages_to_siblings_first(spark):
     table = [(k, "w " * 10, "a" if k < 900 else "b", ("x" if k % 30 else "y") if k < 900 else "z") for k in range(1000)]
     docs = spark.createDataFrame(table, DOCUMENT)
