@@ -10,6 +10,7 @@ counts is searched, never the windows.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from adtally.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Lists the tokens added to the vocabulary, which are whole wherever a text holds them.
+ADDED_TOKENS = "byte_bpe_50k.json"
 #: How the tokenizer splits a text before it merges bytes; belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
@@ -65,8 +68,11 @@ class LevelPacker:
         return [(window, level) for level in sorted(self.open) for window in self.open[level]]
 
 
-def _tokenizer(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def _tokenizer(folder: str) -> tiktoken.Encoding:
+    with open(os.path.join(folder, ADDED_TOKENS), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=_load_ranks(os.path.join(folder, VOCABULARY)),
+                             special_tokens=added)
 
 
 def _load_ranks(path: str) -> dict[bytes, int]:
@@ -74,11 +80,11 @@ def _load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _pack(vocabulary: str, capacity: int):
+def _pack(tokenizer_dir: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoding, packer = _tokenizer(_load_ranks(vocabulary)), LevelPacker(capacity)
+        encoding, packer = _tokenizer(tokenizer_dir), LevelPacker(capacity)
         first_id = TaskContext.get().partitionId() << 32
         waiting: dict[int, list[tuple]] = defaultdict(list)  # pieces of windows that are not full yet
 
@@ -93,7 +99,7 @@ def _pack(vocabulary: str, capacity: int):
         for batch in slices(batches):
             ready = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
                 cut = len(ids) // capacity * capacity
                 ready += [(doc_id, at, len(ids), packer.new(), 0, ids[at:at + capacity]) for at in range(0, cut, capacity)]
                 if cut < len(ids):
@@ -136,11 +142,10 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, sequence_tokens
     Each task packs the documents it reads, without a shuffle, and leaves one
     sequence at most that needs padding.  A null text is an empty one and
     yields its end token alone; repeated rows are packed each time; a null id stays null.
-    ``tokenizer_dir`` must hold the vocabulary on every executor and defaults to ``TOKENIZER_DIR``.
+    ``tokenizer_dir`` must hold the vocabulary and its added tokens on every executor and defaults to ``TOKENIZER_DIR``.
     """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(_pack(vocabulary, sequence_tokens), _PIECE)
+    return rows.mapInArrow(_pack(tokenizer_dir or os.environ["TOKENIZER_DIR"], sequence_tokens), _PIECE)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

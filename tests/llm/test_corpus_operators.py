@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from adtally.llm import (embeddings, fingerprints, languages, mixing, near_duplicates, packing, personal_data,
@@ -90,7 +92,7 @@ def test_repeated_passages_match_a_set_of_all_strings(spark, rows):
 
 
 def test_packing_keeps_every_token_once(spark, rows):
-    tokenizer = packing._tokenizer(packing._load_ranks(f"{__import__('os').environ['TOKENIZER_DIR']}/{packing.VOCABULARY}"))
+    tokenizer = packing._tokenizer(os.environ["TOKENIZER_DIR"])
     pieces = packing.pack(spark.createDataFrame(rows, DOCUMENT), sequence_tokens=256).collect()
     texts, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
@@ -104,6 +106,16 @@ def test_packing_keeps_every_token_once(spark, rows):
         assert [part[0] for part in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_packing_gives_the_ids_of_the_vocabulary_with_added_tokens(spark):
+    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.ADDED_TOKENS))
+    # Texts made up for the test.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b", "x<|endoftext|>y 12", "<|endoftext|", "plain  text "]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {p.doc_id: np.frombuffer(p.ids, dtype="<u4").tolist() for p in packing.pack(table.coalesce(1)).collect()}
+    assert found == {k: [*reference.encode(t, add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
+    assert 50256 in found[0]
+
+
 def test_level_packer_takes_the_level_with_least_squares():
     packer, rng = packing.LevelPacker(20), random.Random(1)
     for _ in range(500):
