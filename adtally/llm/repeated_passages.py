@@ -5,7 +5,9 @@ and the order of all other suffixes is induced from them.  The sample is
 chosen by content: of the short strings inside every passage-long window, the one
 with the least hash is the window's anchor, so equal windows have equal anchors at equal places.
 Windows with one anchor meet in one bucket, and each bucket is sorted on its own.
-The buckets' number grows with the corpus, so a task's memory does not.
+The buckets' number grows with the corpus.  Strings that are common in a sample of it become anchors only
+where a window has no other, and of equal runs of such windows each batch sends the first alone, so a
+passage that many documents share does not fill a bucket.
 """
 
 from __future__ import annotations
@@ -27,23 +29,60 @@ ANCHOR_BYTES = 10
 #: Corpus bytes whose windows share a bucket, about.
 BUCKET_BYTES = 2_000_000
 
+#: Bytes of text in which common strings are counted, and how often one occurs there at least.
+SAMPLE_BYTES, COMMON = 8_000_000, 100
+#: Strings are counted by the low bits of their hash.
+COMMON_BITS = 22
+
 #: Bytes of windows that a task gathers before it sends them, so that they compress well.
 HELD_BYTES = 48_000_000
 
 _DEALT = "bucket int, runs long, content binary, size long"
 
 
-def _anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: row, first window, last window, anchor position and anchor hash."""
+def _short_strings(data: np.ndarray) -> np.ndarray:
+    """A number for the ``ANCHOR_BYTES`` bytes at every position."""
     n = len(data)
-    if n < length:
-        return (np.zeros(0, dtype=np.int64),) * 4 + (np.zeros(0, dtype=np.uint64),)
-    packed = data[:n - ANCHOR_BYTES + 1].astype(np.uint64)
+    packed = data[:max(0, n - ANCHOR_BYTES + 1)].astype(np.uint64)
     for k in range(1, ANCHOR_BYTES):
-        packed = packed * np.uint64(0x100000001B3) + data[k:n - ANCHOR_BYTES + 1 + k]
+        packed = packed * np.uint64(0x100000001B3) + data[k:n - ANCHOR_BYTES + 1 + k][:len(packed)]
+    return packed
+
+
+def _slots(hashed: np.ndarray) -> np.ndarray:
+    return (hashed & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int64)
+
+
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COMMON_BITS, dtype=np.int64)
+    for batch in slices(batches):
+        counts += np.bincount(_slots(mix(_short_strings(text_bytes(batch.column("text"))[0]))), minlength=len(counts))
+    slot = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], names=["slot", "n"])
+
+
+def _common_strings(texts: DataFrame, total_bytes: int) -> np.ndarray:
+    """Which slots hold common strings.  Any answer gives the same result; a good one keeps buckets small."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 + total_bytes // SAMPLE_BYTES)) == 0).select("text")
+    found = (sample.mapInArrow(_count_strings, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= COMMON).select("slot").toPandas())
+    common = np.zeros(1 << COMMON_BITS, dtype=bool)
+    common[found["slot"].to_numpy(dtype=np.int64)] = True
+    return common
+
+
+def _anchors(data: np.ndarray, starts: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: row, first and last window, anchor position, anchor hash, whether it is common."""
+    n = len(data)
+    if n < length:
+        return (np.zeros(0, dtype=np.int64),) * 4 + (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=bool))
+    packed = _short_strings(data)
+    hashed = mix(packed)
+    # The highest bit makes common strings the last choice.
+    rank = hashed >> np.uint64(1) | common[_slots(hashed)].astype(np.uint64) << np.uint64(63)
     # The position in the low bits makes the leftmost of equal strings the anchor.
     bits = np.uint64(int(n).bit_length())
-    least = (mix(packed) >> bits << bits) | np.arange(len(packed), dtype=np.uint64)
+    least = (rank >> bits << bits) | np.arange(len(packed), dtype=np.uint64)
     width, reach = length - ANCHOR_BYTES + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -60,7 +99,34 @@ def _anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
     first, last = edges[:-1], edges[1:] - 1
     first, last = first[inside[first]], last[inside[first]]
     at = anchor[first]
-    return np.searchsorted(starts, first, side="right") - 1, first, last, at, packed[at]
+    return np.searchsorted(starts, first, side="right") - 1, first, last, at, packed[at], rank[at] >> np.uint64(63) == 1
+
+
+def _later_copies(data: np.ndarray, docs: np.ndarray, first: np.ndarray, sizes: np.ndarray, before: np.ndarray,
+                  among: np.ndarray) -> np.ndarray:
+    """Whether each run of windows is one of ``among`` and equals another of them in a document with a smaller id."""
+    later, at = np.zeros(len(docs), dtype=bool), np.flatnonzero(among)
+    if len(at):
+        strings = np.zeros((len(at), sizes[at].max() + 1), dtype=np.uint8)
+        strings[:, 0] = before[at]
+        for k in range(strings.shape[1] - 1):
+            held = np.flatnonzero(sizes[at] > k)
+            strings[held, k + 1] = data[first[at[held]] + k] + 1  # as in _sorted_contexts
+        _, name = np.unique(strings.view(f"S{strings.shape[1]}").ravel(), return_inverse=True)
+        least = np.full(name.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, name, docs[at])
+        later[at] = docs[at] > least[name]
+    return later
+
+
+def _joined(owner: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equally ordered starts and ends of byte ranges, with those that touch made one."""
+    order = np.lexsort((first, owner))
+    owner, first, end = owner[order], first[order], end[order]
+    new = np.ones(len(owner) + 1, dtype=bool)
+    new[1:-1] = (owner[1:] != owner[:-1]) | (first[1:] > end[:-1])
+    edges = np.flatnonzero(new)
+    return owner[edges[:-1]], first[edges[:-1]], end[edges[1:] - 1]
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,10 +138,15 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(pa.array(np.sort(order[new])))
 
 
-def _deal(buckets: int, length: int):
-    """Send every run of windows, with its text, to the bucket of its anchor."""
+def _deal(buckets: int, length: int, common: np.ndarray):
+    """Send every run of windows, with its text, to the bucket of its anchor.
+
+    Ranges that are already known to be repeated go to any bucket, in rows with a negative number of runs.
+    """
+    packed_common = np.packbits(common)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 6)
+        codec, common = pa.Codec("zstd", 6), np.unpackbits(packed_common).astype(bool)
         waiting: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
         held = 0
 
@@ -97,9 +168,19 @@ def _deal(buckets: int, length: int):
         for batch in slices(_first_copies(batches)):
             data, starts = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
-            row, first, last, anchor, hashed = _anchors(data, starts, length)
+            row, first, last, anchor, hashed, shared = _anchors(data, starts, length, common)
             if not len(row):
                 continue
+            later = _later_copies(data, ids[row], first, last + length - first, anchor - first, shared)
+            if later.any():
+                begin = starts[row[later]]
+                known = np.stack(_joined(ids[row[later]], first[later] - begin, last[later] + length - begin)).astype(np.int64)
+                content = known.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(known[0, 0]) % buckets], pa.int32()), pa.array([-known.shape[1]], pa.int64()),
+                     pa.array([codec.compress(content, asbytes=True)], pa.binary()), pa.array([len(content)], pa.int64())],
+                    names=["bucket", "runs", "content", "size"])
+                row, first, last, anchor, hashed = (x[~later] for x in (row, first, last, anchor, hashed))
             bucket = (mix(hashed ^ np.uint64(77)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             row, first, last, anchor, bucket = (x[order] for x in (row, first, last, anchor, bucket))
@@ -191,15 +272,16 @@ def _repeated_windows(docs: np.ndarray, before: np.ndarray, sizes: np.ndarray, t
 def _repeats(length: int):
     """The byte ranges of a bucket's documents that its windows show to be repeated."""
     def run(table: pa.Table) -> pa.Table:
-        docs, starts, before, sizes, text = _undo_deal(table)
-        runs, places = _repeated_windows(docs, before, sizes, text, length)
-        owner, first = docs[runs], starts[runs] + before[runs] - places
-        order = np.lexsort((first, owner))
-        owner, first = owner[order], first[order]
-        new = np.ones(len(owner) + 1, dtype=bool)
-        new[1:-1] = (owner[1:] != owner[:-1]) | (first[1:] > first[:-1] + length)
-        edges = np.flatnonzero(new)
-        return pa.table({"doc_id": owner[edges[:-1]], "start": first[edges[:-1]], "end": first[edges[1:] - 1] + length})
+        runs = table.column("runs").to_numpy()
+        codec, known = pa.Codec("zstd", 6), table.filter(pa.array(runs < 0))
+        found = [np.frombuffer(codec.decompress(content, decompressed_size=size, asbytes=True), dtype=np.int64).reshape(3, -1)
+                 for content, size in zip(known.column("content").to_pylist(), known.column("size").to_pylist())]
+        if (runs > 0).any():
+            docs, starts, before, sizes, text = _undo_deal(table.filter(pa.array(runs > 0)))
+            at, places = _repeated_windows(docs, before, sizes, text, length)
+            first = starts[at] + before[at] - places
+            found.append(np.stack(_joined(docs[at], first, first + length)))
+        return pa.table(dict(zip(("doc_id", "start", "end"), np.concatenate(found, axis=1))))
     return run
 
 
@@ -263,12 +345,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
     prepare_checkpoints(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = texts.select("doc_id", F.octet_length("text").cast("long").alias("n"), F.md5("text").alias("digest")).checkpoint()
-    buckets = 1 + (known.agg(F.sum("n")).first()[0] or 0) // BUCKET_BYTES
+    total = known.agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + total // BUCKET_BYTES
     # Whole copies need no search; the first of them alone is dealt out by each batch that holds some.
     first = known.where("doc_id IS NOT NULL").groupBy("n", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = (known.join(first.where((F.col("n") >= length) & (F.col("first") < F.col("last"))), ["n", "digest"])
               .where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n").alias("end")))
-    dealt = texts.where(F.col("doc_id").isNotNull()).mapInArrow(_deal(buckets, length), _DEALT)
+    with_id = texts.where(F.col("doc_id").isNotNull())
+    dealt = with_id.mapInArrow(_deal(buckets, length, _common_strings(with_id, total)), _DEALT)
     found = dealt.groupBy("bucket").applyInArrow(_repeats(length), "doc_id long, start long, end long")
     ranges = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     packed = texts.mapInArrow(_pack, "doc_id long, size long, packed binary")

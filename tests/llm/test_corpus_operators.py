@@ -78,7 +78,9 @@ def test_a_large_node_of_near_copies_keeps_every_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == components(sets, links)
 
 
-def test_repeated_passages_match_a_set_of_all_strings(spark, rows):
+@pytest.mark.parametrize("common", [100, 3])
+def test_repeated_passages_match_a_set_of_all_strings(spark, rows, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     seen, expected = set(), {}
     for doc_id, text, *_ in sorted(rows):
         raw = (text or "").encode()
@@ -91,6 +93,16 @@ def test_repeated_passages_match_a_set_of_all_strings(spark, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_a_passage_that_many_documents_share_fills_no_bucket(spark):
+    passage = " ".join(prose(1, 60))
+    texts = [(k, f"{' '.join(prose(k + 10, 40))} {passage} {' '.join(prose(k + 5000, 40))}") for k in range(3000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    total = sum(len(t) for _, t in texts)
+    dealt = table.mapInArrow(repeated_passages._deal(1000, 50, repeated_passages._common_strings(table, total)), repeated_passages._DEALT)
+    most = dealt.where("runs > 0").groupBy("bucket").agg(F.sum("runs").alias("n")).agg(F.max("n")).first()[0]
+    assert most < 1500
+
+
 def test_packing_keeps_every_token_once(spark, rows):
     tokenizer = packing._tokenizer(os.environ["TOKENIZER_DIR"])
     pieces = packing.pack(spark.createDataFrame(rows, DOCUMENT), sequence_tokens=256).collect()
