@@ -13,7 +13,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from adtally.llm import (embeddings, fingerprints, languages, mixing, near_duplicates, packing, personal_data,
+from adtally.llm import (embeddings, fingerprints, labelled, languages, mixing, near_duplicates, packing, personal_data,
                          quality, repeated_passages, toxicity)
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -232,6 +232,13 @@ def test_classifiers_on_held_out_texts(spark):
     assert np.mean([(r.s < 0.5) == bool(y) for r, y in zip(scored.collect(), labels[300:])]) > 0.95
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    labels = spark.range(1000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS toxic")
+    documents = labels.where("doc_id % 100 < 2").selectExpr("doc_id", "concat('text ', doc_id) AS text")
+    assert len(labelled.labelled_sample(documents, labels, "toxic", 20)) == 20
+    assert len(labelled.labelled_sample(documents, labels, "toxic", 7)) == 7
+
+
 def test_page_language_uses_all_evidence(spark):
     texts = [(k, " ".join(f"the{w}th" if k % 2 else f"der{w}ung" for w in prose(k, 30)), "en" if k % 2 else "de", "s") for k in range(20)]
     profiles = languages.language_profiles(spark.createDataFrame(texts, DOCUMENT))
