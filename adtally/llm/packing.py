@@ -9,27 +9,20 @@ counts is searched, never the windows.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.textbytes import slices
+from adtally.llm.tokens import ByteTokens
 from adtally.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Lists the tokens added to the vocabulary, which are whole wherever a text holds them.
-ADDED_TOKENS = "byte_bpe_50k.json"
-#: How the tokenizer splits a text before it merges bytes; belongs to the vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
 
 _PIECE = ("doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary")
@@ -68,23 +61,11 @@ class LevelPacker:
         return [(window, level) for level in sorted(self.open) for window in self.open[level]]
 
 
-def _tokenizer(folder: str) -> tiktoken.Encoding:
-    with open(os.path.join(folder, ADDED_TOKENS), encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=_load_ranks(os.path.join(folder, VOCABULARY)),
-                             special_tokens=added)
-
-
-def _load_ranks(path: str) -> dict[bytes, int]:
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 def _pack(tokenizer_dir: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoding, packer = _tokenizer(tokenizer_dir), LevelPacker(capacity)
+        tokens, packer = ByteTokens(tokenizer_dir, added=True), LevelPacker(capacity)
         first_id = TaskContext.get().partitionId() << 32
         waiting: dict[int, list[tuple]] = defaultdict(list)  # pieces of windows that are not full yet
 
@@ -99,7 +80,7 @@ def _pack(tokenizer_dir: str, capacity: int):
         for batch in slices(batches):
             ready = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*tokens.encode(text or ""), END_OF_DOCUMENT], dtype="<u4")
                 cut = len(ids) // capacity * capacity
                 ready += [(doc_id, at, len(ids), packer.new(), 0, ids[at:at + capacity]) for at in range(0, cut, capacity)]
                 if cut < len(ids):

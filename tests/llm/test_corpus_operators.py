@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm import (embeddings, fingerprints, labelled, languages, mixing, near_duplicates, packing, personal_data,
                          quality, repeated_passages, toxicity)
+from adtally.llm.tokens import ByteTokens
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "ilo", "or", "ust")]
@@ -104,7 +105,7 @@ def test_a_passage_that_many_documents_share_fills_no_bucket(spark):
 
 
 def test_packing_keeps_every_token_once(spark, rows):
-    tokenizer = packing._tokenizer(os.environ["TOKENIZER_DIR"])
+    tokenizer = ByteTokens(os.environ["TOKENIZER_DIR"], added=True)
     pieces = packing.pack(spark.createDataFrame(rows, DOCUMENT), sequence_tokens=256).collect()
     texts, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
@@ -112,14 +113,14 @@ def test_packing_keeps_every_token_once(spark, rows):
         assert p.start == len(texts.setdefault(p.doc_id, []))
         texts[p.doc_id] += ids
         sequences.setdefault(p.sequence_id, []).append((p.offset, len(ids)))
-    assert texts == {r[0]: [*tokenizer.encode_ordinary(r[1] or ""), 0] for r in rows}
+    assert texts == {r[0]: [*tokenizer.encode(r[1] or ""), 0] for r in rows}
     for parts in sequences.values():
         ends = [sum(part) for part in sorted(parts)]
         assert [part[0] for part in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
 def test_packing_gives_the_ids_of_the_vocabulary_with_added_tokens(spark):
-    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.ADDED_TOKENS))
+    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     # Texts made up for the test.
     texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n\n b", "x<|endoftext|>y 12", "<|endoftext|", "plain  text "]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
