@@ -25,7 +25,7 @@ from adtally.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Bytes of text that a task encodes at once.
-ENCODED_BYTES = 8_000_000
+ENCODED_BYTES = 4_000_000
 
 _PIECES = "id long, doc_id long, piece int, start long, length int, ids binary"
 _SWEPT = "task int, id long, size int, sequence_id long, level long"

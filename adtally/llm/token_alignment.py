@@ -25,7 +25,7 @@ from adtally.session import scratch_path
 from adtally.sources.tables import read_table
 
 #: Bytes of text whose links are counted together before anything is shuffled.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Ids of the second tokenizer fit in this many bits of a pair's number.
 ID_BITS = 20
 
@@ -112,10 +112,11 @@ def _encode(tokenizer_dir: str, digest: bool):
             # Tokens in the order in which groups are written, each with the mark that follows it.
             a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
             a_mark[a_cut], b_mark[b_cut] = 1, 2
+            a_group, b_group = np.cumsum(a_mark) - a_mark, np.cumsum(b_mark) // 2 - b_mark // 2
             b_mark[b_start[1:][whole] - 1] = 3
             order = np.empty(len(a) + len(b), dtype=np.int64)
-            order[np.arange(len(a)) + np.append(0, b_cut + 1)[np.searchsorted(a_cut, np.arange(len(a)))]] = a + 60_000 * a_mark
-            order[np.arange(len(b)) + (a_cut + 1)[np.searchsorted(b_cut, np.arange(len(b)))]] = b + 60_000 * b_mark
+            order[np.arange(len(a)) + np.append(0, b_cut + 1)[a_group]] = a + 60_000 * a_mark
+            order[np.arange(len(b)) + (a_cut + 1)[b_group]] = b + 60_000 * b_mark
             text, at = text_bytes(written.take(pa.array(order)))
             edges = at[a_start + b_start]
             groups = [text[edges[k]:edges[k + 1]].tobytes() for k in range(n)]
@@ -123,12 +124,29 @@ def _encode(tokenizer_dir: str, digest: bool):
                 groups = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
 
             # Every stretch between two ends, of either side, lies in one token of each: a link.
-            ends = np.union1d(a_end, b_end)
-            in_a, in_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-            pairs, link = np.unique(a[in_a] * width + b[in_b], return_inverse=True)
+            ends = np.concatenate([a_end, b_end])
+            by_end = np.argsort(ends, kind="stable")
+            is_last = np.append(np.diff(ends[by_end]) > 0, True)[:len(ends)]
+            is_a = by_end < len(a_end)
+            # How many tokens of each side end before the stretch does.
+            in_a, in_b = [np.append(0, np.cumsum(side)[is_last])[:-1] for side in (is_a, ~is_a)]
+            pair = a[in_a] * width + b[in_b]
             edges = np.searchsorted(in_a, a_start)
-            held = np.unique(link * n + np.repeat(np.arange(n), np.diff(edges)))
-            link = link.astype("<u4")
+            by_pair = np.argsort(pair, kind="stable")
+            is_first = np.append(True, np.diff(pair[by_pair]) > 0)[:len(pair)]
+            # Common pairs get low numbers, which compress well.
+            pairs, times = pair[by_pair][is_first], np.diff(np.append(np.flatnonzero(is_first), len(pair)))
+            common_first = np.argsort(-times, kind="stable")
+            number = np.empty(len(pairs), dtype=np.int64)
+            number[common_first] = np.arange(len(pairs))
+            link = np.empty(len(pair), dtype="<u4")
+            link[by_pair] = number[np.cumsum(is_first) - 1]
+            # A pair counts once per text; the sort above kept texts in order.
+            row = np.repeat(np.arange(n), np.diff(edges))[by_pair]
+            new_text = is_first | np.append(True, np.diff(row) != 0)[:len(pair)]
+            holders = np.bincount(link[by_pair][new_text], minlength=len(pairs))
+            links = [pa.compress(link[edges[k]:edges[k + 1]].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+                     for k in range(n)]
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block] * (n + 1), pa.int64()),
                 "doc_id": pa.array([*batch.column("doc_id").to_pylist(), None], pa.int64()),
@@ -136,22 +154,25 @@ def _encode(tokenizer_dir: str, digest: bool):
                 "n_groups": pa.array([*np.diff(np.searchsorted(a_cut, a_start)), None], pa.int64()),
                 "n_links": pa.array([*np.diff(edges), None], pa.int64()),
                 "groups": pa.array([*groups, None], pa.string()),
-                "links": pa.array([*(link[edges[k]:edges[k + 1]].tobytes() for k in range(n)), None], pa.binary()),
-                "pairs": pa.array([None] * n + [pairs], pa.list_(pa.int64())),
-                "holders": pa.array([None] * n + [np.bincount(held // n, minlength=len(pairs))], pa.list_(pa.int32()))})
+                "links": pa.array([*links, None], pa.binary()),
+                "pairs": pa.array([None] * n + [pairs[common_first]], pa.list_(pa.int64())),
+                "holders": pa.array([None] * n + [holders], pa.list_(pa.int32()))})
             block += 1
     return run
 
 
 def _rate(documents: pa.Table, pairs: pa.Table) -> pa.Table:
     """Add up the corpus-wide counts of every document's links, for one block."""
-    pairs = pairs.sort_by("pair")
+    pairs = pairs.sort_by("number")
     count, best = pairs.column("count").to_numpy(), pairs.column("best").to_numpy().astype(np.int64)
-    links = [np.frombuffer(x, dtype="<u4") for x in documents.column("links").to_pylist()]
+    sums = []
+    for size, held in zip(documents.column("n_links").to_pylist(), documents.column("links").to_pylist()):
+        planes = np.frombuffer(pa.decompress(held, 4 * size, "zstd"), dtype=np.uint8).reshape(4, -1)
+        links = np.ascontiguousarray(planes.T).view("<u4").ravel()
+        sums.append((int(best[links].sum()), int(count[links].sum())))
     return documents.select(["doc_id", "n_a", "n_b", "n_groups", "n_links"]).append_column(
-        "n_best", pa.array([int(best[x].sum()) for x in links], pa.int64())).append_column(
-        "count_sum", pa.array([int(count[x].sum()) for x in links], pa.int64())).append_column(
-        "groups", documents.column("groups"))
+        "n_best", pa.array([s[0] for s in sums], pa.int64())).append_column(
+        "count_sum", pa.array([s[1] for s in sums], pa.int64())).append_column("groups", documents.column("groups"))
 
 
 def _encoded(documents: DataFrame, tokenizer_dir: str | None, digest: bool) -> DataFrame:
@@ -184,11 +205,12 @@ def align_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     folder = scratch_path(spark, "alignment")
     _encoded(documents, tokenizer_dir, True).write.parquet(folder)
     seen = spark.read.parquet(folder).where("pairs IS NOT NULL").select(
-        "block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("holders").alias("n"))))
+        "block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("number", "held"))
+    seen = seen.select("block", "number", F.col("held.pairs").alias("pair"), F.col("held.holders").alias("n"))
     partners = Window.partitionBy(F.shiftright("pair", ID_BITS))
     totals = (seen.groupBy("pair").agg(F.sum("n").alias("count"))
               .withColumn("best", F.col("count") == F.max("count").over(partners)))
-    rated = seen.join(totals, "pair").select("block", "pair", "count", "best")
+    rated = seen.join(totals, "pair").select("block", "number", "count", "best")
     texts = spark.read.parquet(folder).where("pairs IS NULL").drop("pairs", "holders")
     return texts.groupBy("block").cogroup(rated.groupBy("block")).applyInArrow(_rate, _ALIGNED)
 

@@ -10,6 +10,7 @@ import base64
 import json
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -55,25 +56,36 @@ class WordTokens:
     """Tokens of the lower-case vocabulary with word ends, where no token spans white space."""
 
     #: Words whose ids are remembered, and the longest one remembered.
-    WORDS, LETTERS = 500_000, 60
+    WORDS, LETTERS = 400_000, 40
 
     def __init__(self, folder: str):
         self._tokenizer = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
 
+    def _encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():  # nothing to tidy up or to split
+            ids = [token.id for token in self._merge(word)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _look_up(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self._known]
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, encoded)}
-        ids = [found[w] if w in found else self._known[w] for w in words]
+        found = list(map(self._known.get, words))
+        new = [k for k, ids in enumerate(found) if ids is None]
         if len(self._known) + len(new) > self.WORDS:
             self._known.clear()
-        self._known |= {w: x for w, x in found.items() if len(w) <= self.LETTERS}
-        return ids
+        for k in new:
+            found[k] = self._encode_word(words[k])
+            if len(words[k]) <= self.LETTERS:
+                self._known[words[k]] = found[k]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins among them; null texts are empty."""
         texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # tokens added to the vocabulary keep their case
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([,.]) ", r"\1 \2 ")
         words = pc.split_pattern(texts, " ")
         distinct = words.flatten().dictionary_encode()
         ids = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
