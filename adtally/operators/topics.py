@@ -96,6 +96,39 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), US_PER_DAY).cast("int"))
 
 
+def key_hour_counts(records: DataFrame) -> DataFrame:
+    """Records per key and UTC hour of event time; ``records`` holds no copies."""
+    timed = with_event_ms(records).filter(F.col("key").isNotNull() & in_time_range(F.col("event_ms")))
+    return (timed.groupBy("key", hour_start(F.col("event_ms")).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n_records")))
+
+
+SESSION_GAP_MS = 30 * 60_000
+
+
+def visit_slots(records: DataFrame) -> DataFrame:
+    """First and last visit and number of visits per key and half hour; ``records`` holds no copies.
+
+    Visits of one half hour always belong to one session, so a key with very many
+    visits is reduced inside every task.  A visit has a key and a value of 1 to 14 digits (its epoch milliseconds), ``---``
+    and any text.
+    """
+    visits = with_event_ms(records.filter(F.col("key").isNotNull() & F.col("value").rlike("^[0-9]{1,14}---")))
+    return (visits.groupBy("key", floor_div(F.col("event_ms"), SESSION_GAP_MS).alias("slot"))
+            .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), F.count(F.lit(1)).alias("n_records")))
+
+
+def sessions(slots: DataFrame) -> DataFrame:
+    """Sessions per key, ended by more than 30 minutes without a visit, from :func:`visit_slots`."""
+    in_order = Window.partitionBy("key").orderBy("slot")
+    starts = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(in_order) > SESSION_GAP_MS, F.lit(True))
+    return (slots.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_order))
+            .groupBy("key", "session").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+                                           F.sum("n_records").alias("n_records"))
+            .select("key", F.timestamp_millis("first_ms").alias("session_start"),
+                    F.timestamp_millis("last_ms").alias("session_end"), "n_records"))
+
+
 def redeliveries(records: DataFrame) -> DataFrame:
     """Positions delivered more than once, with the number of copies."""
     return (records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).cast("int").alias("copies"))

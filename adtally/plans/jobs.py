@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.operators import ads, words
+from adtally.session import checkpoint_root
 from adtally.sources.paths import check_apart, check_output, exists
 from adtally.sources.sinks import write_tsv, write_tuples
 from adtally.sources.text import read_counts, read_lines, with_line_positions
@@ -71,7 +72,7 @@ def write_day_partitions(report: DataFrame, root: str) -> None:
 
 def read_day_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Report partitions read back with ``day`` kept as text."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(root).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(root).where("pv IS NOT NULL").select(*REPORT_COLUMNS)
 
 
 def daily_report_job(events: DataFrame, root: str, run_date: str | dt.date) -> str:
@@ -121,23 +122,82 @@ def restate_from_table(new_lines: DataFrame, table_root: str, quarantine_root: s
                        report_root: str, run_date: str | dt.date) -> DataFrame:
     """The restating daily run over the day-partitioned event table.
 
-    The new day's lines are loaded into the table first (see
-    :func:`ingest_ad_log`).  The affected days are those named by the new
-    lines, and only their partitions of the table are read, so the work grows
-    with the days touched, not with the history kept: the first and last affected
-    day bound the partitions while Spark plans, and a join with the affected days
-    leaves out those between.  Returns the affected days.
+    The new day's files are loaded into the table, and every day that they name, or that an earlier version of
+    them named, is reported anew (see :func:`load_and_report`).  Returns those days.
     """
-    spark = new_lines.sparkSession
     day = target_day(run_date)
     new_lines = new_lines.filter(is_file_named(F.col("src_file"), f"ad_data_{day}.txt"))
-    ingest_ad_log(new_lines, table_root, quarantine_root)
-    affected = ads.parse_log(new_lines, on_malformed="drop", keep=[]).select("day").distinct()
-    events = read_event_table(spark, table_root)
+    return load_and_report(new_lines, table_root, quarantine_root, report_root)[0]
+
+
+def load_and_report(lines: DataFrame, table_root: str, quarantine_root: str,
+                    report_root: str) -> tuple[DataFrame, DataFrame]:
+    """Load whole log files into the event table and report anew every day that this can change.
+
+    These are the days named by the new lines and by the lines they replace.  Only their partitions
+    of the table are read, so the work grows with the days touched, not with the history kept: the first and last
+    day bound the partitions while Spark plans, and a join leaves out those between.  A day that loses all its
+    events is left with one row of nulls in the report, which :func:`read_day_partitions` leaves out.
+
+    The affected days are noted beside the report until it is written, so a run after a stop
+    reports them too.  Returns the affected days, and the report figures
+    that changed: ``(area_id, day, old_pv, old_click, pv, click)``, 0 where there are none.
+    """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    pending = f"{report_root.rstrip('/')}/_pending_days"  # readers of the report skip names with an underscore
+    lines = _with_file_day(lines.select("src_file", "offset", "line")).checkpoint()
+    affected = ads.parse_log(lines, on_malformed="drop", keep=[]).select("day")
+    if exists(spark, table_root):
+        files = lines.select("file_day", "src_file").distinct()
+        affected = affected.union(_of_file_days(spark, table_root, EVENT_TABLE_SCHEMA, files)
+                                  .join(files, ["file_day", "src_file"], "left_semi").select("day"))
+    if exists(spark, pending):
+        affected = affected.union(spark.read.schema("day string").parquet(pending))
+    affected = affected.distinct().checkpoint()
+    old = spark.createDataFrame([], REPORT_SCHEMA)
+    if exists(spark, report_root):
+        old = read_day_partitions(spark, report_root).join(affected, "day", "left_semi").checkpoint()
+    affected.write.mode("overwrite").parquet(pending)
+
+    ingest_ad_log(lines.drop("file_day"), table_root, quarantine_root)
     first, last = affected.agg(F.min("day"), F.max("day")).first()
-    events = events.filter(F.col("day").between(F.lit(first), F.lit(last))).join(affected, "day", "left_semi")
-    write_day_partitions(ads.ctr_report(events).select(*REPORT_COLUMNS), report_root)
-    return affected
+    events = (read_event_table(spark, table_root).filter(F.col("day").between(F.lit(first), F.lit(last)))
+              .join(affected, "day", "left_semi"))
+    report = ads.ctr_report(events).select(*REPORT_COLUMNS).checkpoint()
+    emptied = old.select("day").distinct().join(report, "day", "left_anti")
+    write_day_partitions(report.unionByName(emptied, allowMissingColumns=True), report_root)
+    affected.limit(0).write.mode("overwrite").parquet(pending)
+
+    figures = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("old_pv", "old_click", "pv", "click")]
+    changed = (old.select("area_id", "day", F.col("pv").alias("old_pv"), F.col("click").alias("old_click"))
+               .join(report.drop("click_ratio"), ["area_id", "day"], "full").select("area_id", "day", *figures)
+               .where("old_pv <> pv OR old_click <> click"))
+    return affected, changed
+
+
+def reload_ad_log(corrected: DataFrame, table_root: str, quarantine_root: str, report_root: str) -> DataFrame:
+    """Load corrected versions of log files over what the event table holds of them, and update the report.
+
+    ``corrected`` has ``(src_file, version, offset, line)``, each version being a whole file.  The highest version
+    of a file counts, also if it was loaded before: the versions loaded are kept beside the event table, so
+    versions may come twice or out of order.  Returns the report figures that changed, as
+    :func:`load_and_report` does.
+    """
+    spark = corrected.sparkSession
+    checkpoint_root(spark)
+    register = f"{table_root.rstrip('/')}/_file_versions"
+    versions = corrected.groupBy("src_file").agg(F.max("version").alias("version"))
+    known = spark.createDataFrame([], versions.schema)
+    if exists(spark, register):
+        known = spark.read.schema(versions.schema).parquet(register)
+    newer = (versions.join(known.withColumnRenamed("version", "loaded"), "src_file", "left")
+             .where("loaded IS NULL OR version > loaded").drop("loaded").checkpoint())
+    merged = known.join(newer, "src_file", "left_anti").unionByName(newer).checkpoint()
+    lines = corrected.join(newer, ["src_file", "version"], "left_semi")
+    _, changed = load_and_report(lines, table_root, quarantine_root, report_root)
+    merged.write.mode("overwrite").parquet(register)
+    return changed
 
 
 def daily_ranking_job(events: DataFrame, counts_dir: str, ranked_dir: str,
@@ -196,6 +256,13 @@ def _with_file_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_day", F.when(found != "", found).otherwise("other"))
 
 
+def _of_file_days(spark: SparkSession, root: str, schema: str, loaded: DataFrame) -> DataFrame:
+    """The rows of a partitioned table whose file day ``loaded`` names."""
+    first, last = loaded.agg(F.min("file_day"), F.max("file_day")).first()
+    return (spark.read.schema(schema).parquet(root).where(F.col("file_day").between(F.lit(first), F.lit(last)))
+            .join(loaded.select("file_day").distinct(), "file_day", "left_semi"))
+
+
 def _replace_rows(new: DataFrame, loaded: DataFrame, root: str, schema: str, partition_by: list[str]) -> None:
     """Write ``new`` into a partitioned Parquet table in place of the rows that ``loaded`` names.
 
@@ -208,9 +275,7 @@ def _replace_rows(new: DataFrame, loaded: DataFrame, root: str, schema: str, par
     spark = new.sparkSession
     rows = new
     if exists(spark, root):
-        first, last = loaded.agg(F.min("file_day"), F.max("file_day")).first()
-        old = (spark.read.schema(schema).parquet(root).where(F.col("file_day").between(F.lit(first), F.lit(last)))
-               .join(loaded.select("file_day").distinct(), "file_day", "left_semi"))
+        old = _of_file_days(spark, root, schema, loaded)
         rows = old.join(loaded, loaded.columns, "left_anti").where("src_file IS NOT NULL").unionByName(new)
         emptied = (old.select(*partition_by).distinct()
                    .join(rows.select(*partition_by).distinct(), partition_by, "left_anti"))
@@ -228,7 +293,8 @@ def ingest_ad_log(lines: DataFrame, table_root: str, quarantine_root: str, whole
     With ``whole_files=False``, for files that arrive in pieces, they replace only lines at the same offsets.
     Of several texts given for one offset, the greatest is taken.
     """
-    lines = _with_file_day(lines.groupBy(*INGEST_KEY).agg(F.max("line").alias("line")))
+    checkpoint_root(lines.sparkSession)
+    lines = _with_file_day(lines.groupBy(*INGEST_KEY).agg(F.max("line").alias("line"))).checkpoint()
     loaded = lines.select("file_day", *(INGEST_KEY[:1] if whole_files else INGEST_KEY)).distinct()
     keep = [*INGEST_KEY, "file_day"]
     events = (ads.parse_log(lines, on_malformed="drop", keep=keep)

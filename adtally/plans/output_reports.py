@@ -106,6 +106,14 @@ def ad_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_event_table(spark, table)
 
 
+def ad_log_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report figures that change when corrected log files replace the versions loaded first."""
+    work = scratch_path(spark, "ad-log-reload")
+    roots = [os.path.join(work, name) for name in ("events", "quarantine", "report")]
+    jobs.load_and_report(ad_lines(spark, data_dir), *roots)
+    return jobs.reload_ad_log(read_table(spark, data_dir, "ad_log_fixed"), *roots)
+
+
 def stream_publish(spark: SparkSession, data_dir: str, topic: str = "ip-hits") -> DataFrame:
     """Visits published as keyed messages to a topic, read back from the topic."""
     cfg = TopicConfig(topic=topic, path=scratch_path(spark, "published-topic"))
@@ -150,6 +158,24 @@ AD_LOG_INGEST_SQL = _ads_sql(
     "SELECT src_file, \"offset\", area_id, user_id, view_type, day, view_type = '1' AS is_impression "
     "FROM events")
 
+AD_LOG_RELOAD_SQL = """
+WITH newest AS (SELECT src_file, max(version) AS version FROM ad_log_fixed GROUP BY src_file),
+lines AS (
+  SELECT line, 1 AS old, CAST(src_file NOT IN (SELECT src_file FROM newest) AS INT) AS new FROM ad_log
+  UNION ALL SELECT line, 0, 1 FROM ad_log_fixed JOIN newest USING (src_file, version)
+),
+fields AS (
+  SELECT string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, chr(9)) AS f,
+         old, new FROM lines
+),
+counts AS (
+  SELECT f[1] AS area_id, f[4] AS day, count(*) FILTER (old = 1 AND f[3] = '1') AS old_pv,
+         count(*) FILTER (old = 1 AND f[3] <> '1') AS old_click,
+         count(*) FILTER (new = 1 AND f[3] = '1') AS pv, count(*) FILTER (new = 1 AND f[3] <> '1') AS click
+  FROM fields WHERE len(f) >= 4 AND f[4] <> '' GROUP BY ALL
+)
+SELECT area_id, day, old_pv, old_click, pv, click FROM counts WHERE old_pv <> pv OR old_click <> click"""
+
 TUPLE_TEXT_SINK_SQL = """
 SELECT '(' || word || ',' || count(*) || ')' AS line FROM (
   SELECT unnest(CASE WHEN line = '' OR rtrim(line, ' ') <> '' THEN string_split(rtrim(line, ' '), ' ')

@@ -156,3 +156,16 @@ FROM topic_records"""
 
 STREAM_PROCESS_THEN_COMMIT_SQL = """
 SELECT topic, "partition", "offset", key, value FROM topic_records"""
+
+VISIT_SESSIONS_SQL = r"""
+WITH visits AS (
+  SELECT DISTINCT topic, partition, "offset", key, CAST(regexp_extract(value, '^([0-9]{1,14})---', 1) AS BIGINT) AS ms
+  FROM topic_records WHERE key IS NOT NULL AND regexp_matches(value, '^[0-9]{1,14}---')
+),
+marked AS (
+  SELECT key, ms, CAST(coalesce(ms - lag(ms) OVER (PARTITION BY key ORDER BY ms) > 1800000, true) AS INT) AS starts FROM visits
+),
+numbered AS (SELECT key, ms, sum(starts) OVER (PARTITION BY key ORDER BY ms ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT key, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS session_end,
+       count(*) AS n_records
+FROM numbered GROUP BY key, session"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["ad_log", "user_profile", "saved_counts", "text_lines", "keyed_texts",
-          "topic_records", "ip_hits", "ad_timeline"]
+          "topic_records", "ip_hits", "ad_timeline", "ad_log_fixed"]
 
 
 def norm(v):
