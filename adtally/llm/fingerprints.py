@@ -1,7 +1,7 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction of the hash range.
 
 A longer text keeps more hashes, so fingerprints of very unequal texts still tell
-how much of one lies in the other, and the fingerprint of a collection is the union of its parts'.
+how much of one lies in the other, and the fingerprint of a collection is merged from its parts'.
 """
 
 from __future__ import annotations
@@ -29,12 +29,21 @@ def fingerprint(text: Column) -> Column:
         shingle = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]), 32)
         return F.when(F.size(w) > 0, F.transform(first, shingle)).otherwise(F.expr("CAST(array() AS array<bigint>)"))
 
-    def kept(h: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(h, lambda x: x < 2**32 // SCALE)))
-        return F.when((F.size(low) == 0) & (F.size(h) > 0), F.array(F.array_min(h))).otherwise(low)
-
     # Binding each step to a lambda variable computes it once.
-    return _let(_let(words, hashes), kept)
+    return _let(_let(words, hashes), _kept)
+
+
+def _kept(hashes: Column) -> Column:
+    low = F.array_sort(F.array_distinct(F.filter(hashes, lambda x: x < 2**32 // SCALE)))
+    return F.when((F.size(low) == 0) & (F.size(hashes) > 0), F.array(F.array_min(hashes))).otherwise(low)
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of two collections together, from those of each.
+
+    A hash that stood in for a part without low hashes goes as soon as the other part has one.
+    """
+    return _let(F.array_union(a, b), _kept)
 
 
 def _let(value: Column, body) -> Column:
@@ -69,7 +78,7 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     steps = F.array(*[F.lit((k + 1) / parts) for k in range(parts)])
     found = rows.agg(F.percentile_approx(order, steps, F.lit(100 * parts)), F.max(order)).first()
     if found[1] is None:
-        return rows.withColumn(name, F.lit(None))
+        return rows.withColumn(name, value)  # no rows, but the right type
     bounds = sorted({*found[0], found[1]})
     groups = [bounds[k:k + 64] for k in range(0, len(bounds), 64)]
     literal = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
@@ -90,7 +99,8 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
 def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and how it compares with an edited copy and with the next document.
 
-    The edited copy ends in the beginning of the next document instead of its own second half.
+    The edited copy ends in the beginning of the next document instead of its own second half.  An empty table gives
+    an empty report.
     """
     text = F.coalesce("text", F.lit(""))
     rows = read_table(spark, data_dir, "documents").select("doc_id", text.alias("text"), fingerprint(text).alias("own"))

@@ -19,6 +19,8 @@ from adtally.sources.tables import read_table
 #: The leading bits of a document's place in an epoch form its bucket.  Buckets are summed first,
 #: so that only the bucket in which a leaf's budget ends is looked at row by row.
 BUCKET_BITS = 12
+#: Leaves of which a row each, of about 100 bytes, may be sent to every task.
+SENT_LEAVES = 200_000
 
 #: Weights of the production mix, by path from the root; branches not named weigh 1.
 WEIGHTS = {("short",): 1.0, ("medium",): 3.0, ("long",): 3.0}
@@ -54,28 +56,30 @@ def mix_sources(documents: DataFrame, tree: list[Column], weights: Mapping[tuple
     row_hash = F.xxhash64("doc_id", text)
     slim = documents.select(*branch, row_hash.alias("row_hash"),
                             F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long").alias("tokens")).checkpoint()
-    leaves = slim.groupBy(*levels).agg(F.sum("tokens").alias("available"))
+    leaves = slim.groupBy(*levels).agg(F.sum("tokens").alias("available")).checkpoint()
+    # Few leaves go to all tasks, so no document moves; with more, documents are shuffled to meet theirs.
+    few = F.broadcast if leaves.count() <= SENT_LEAVES else lambda table: table
     plan = (_budgets(leaves, levels, weights, budget_share, max_epochs)
             .withColumn("whole", F.floor(F.col("budget") / F.col("available") + 1e-9))
             .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("available")))
             .select(*levels, "whole", "rest").checkpoint())
 
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("whole"), F.col("row_hash")), 1)
-    placed = slim.join(plan, levels).withColumn("place", place).withColumn(
+    placed = slim.join(few(plan), levels).withColumn("place", place).withColumn(
         "bucket", F.shiftright("place", 63 - BUCKET_BITS))
     up_to = Window.partitionBy(*levels).orderBy("bucket")
     buckets = placed.groupBy(*levels, "bucket").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"))
     last = (buckets.withColumn("before", F.sum("n").over(up_to) - F.col("n"))
-            .where("before <= rest AND before + n > rest").select(*levels, "bucket", (F.col("rest") - F.col("before")).alias("left")))
+            .where("before <= rest AND before + n > rest").select(*levels, "bucket", (F.col("rest") - F.col("before")).alias("left")).checkpoint())
     within = Window.partitionBy(*levels).orderBy("place")
-    ends = (placed.join(last, [*levels, "bucket"]).groupBy(*levels, "bucket", "place")
+    ends = (placed.join(few(last), [*levels, "bucket"]).groupBy(*levels, "bucket", "place")
             .agg(F.sum("tokens").alias("n"), F.first("left").alias("left"))
             .withColumn("fits", F.sum("n").over(within) <= F.col("left")).groupBy(*levels, "bucket")
             .agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("end"))
             .select(*levels, F.coalesce("end", F.shiftleft("bucket", 63 - BUCKET_BITS) - 1).alias("end")))
     ends = plan.join(ends, levels, "left").checkpoint()
 
-    rows = documents.select(F.struct("*").alias("row"), row_hash.alias("row_hash"), *branch).join(ends, levels)
+    rows = documents.select(F.struct("*").alias("row"), row_hash.alias("row_hash"), *branch).join(few(ends), levels)
     taken = F.col("whole") + F.when(place <= F.col("end"), 1).otherwise(0)
     rows = (rows.withColumn("taken", taken.cast("int")).where("taken > 0")
             .select("row", F.explode(F.sequence(F.lit(1), "taken")).alias("n")))
@@ -90,7 +94,8 @@ def _budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple[str, .
 
     Siblings share their parent's budget by weight, but none gets more than its
     subtree can give.  With siblings sorted by what they can give per unit of weight, the
-    fair rate is the greatest of the rates that would hold if all before were exhausted.
+    fair rate is the greatest of the rates that would hold if all before were exhausted.  Each level is
+    written before the next is planned, which keeps every plan small.
     """
     def weight(depth: int) -> Column:
         named = {path: w for path, w in weights.items() if len(path) == depth + 1}
@@ -115,7 +120,7 @@ def _budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple[str, .
                 / F.sum("w").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
         parents = (children.join(parents, ["root", *above]).withColumn("rate", rate)
                    .withColumn("rate", F.max("rate").over(siblings))
-                   .select("root", *levels[:depth + 1], F.least("room", F.col("w") * F.col("rate")).alias("budget")))
+                   .select("root", *levels[:depth + 1], F.least("room", F.col("w") * F.col("rate")).alias("budget")).checkpoint())
         above.append(level)
     return leaves.join(parents.drop("root"), levels)
 

@@ -23,8 +23,8 @@ from adtally.sources.tables import read_table
 SIZES = (4, 5, 6)
 #: n-grams are hashed into 2**BITS buckets.
 BITS = 20
-#: Buckets that the regression weighs: those whose counts differ most between the classes.
-MAX_FEATURES = 3_000
+#: Least evidence for which the regression weighs a bucket: its log-count ratio times the root of the number of texts with it.
+MIN_EVIDENCE = 6.0
 MAX_TRAINING_DOCUMENTS = 6_000
 
 
@@ -70,8 +70,12 @@ def _present(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> tuple[n
     return found >> BITS, found & ((1 << BITS) - 1)
 
 
-def fit(texts: list[str], labels: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> ToxicityModel:
-    """Fit the classifier.  Without both classes among the labels, the score is their share for every text."""
+def fit(texts: list[str], labels: np.ndarray, steps: int = 1_500, penalty: float = 2e-4) -> ToxicityModel:
+    """Fit the classifier.  Without both classes among the labels, the score is their share for every text.
+
+    Only n-grams that speak for toxicity count.  Harmless texts have no words of their own, so
+    n-grams that speak against it would mostly tell long texts from short ones.  Training ends when the gradient is all but flat.
+    """
     share = (labels.sum() + 0.5) / (len(labels) + 1) if len(labels) else 0.0
     bias = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     if len(np.unique(labels)) < 2:
@@ -87,9 +91,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, penalty: float =
         first += batch.num_rows
     smooth = counts + 0.5
     ratios = np.log(smooth[1] / smooth[1].sum()) - np.log(smooth[0] / smooth[0].sum())
-    gain = np.abs(ratios) * np.sqrt(counts.sum(axis=0)) * (counts.sum(axis=0) >= 3)
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:MAX_FEATURES])
-    chosen = chosen[gain[chosen] > 0]
+    seen = counts.sum(axis=0)
+    chosen = np.flatnonzero((ratios * np.sqrt(seen) >= MIN_EVIDENCE) & (seen >= 3))
     wanted = np.zeros(1 << BITS, dtype=bool)
     wanted[chosen] = True
     rows, columns, first = [], [], 0
@@ -108,6 +111,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, penalty: float =
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(labels)
         gradient = np.append(np.bincount(column, values * error[row], minlength=len(chosen)), error.sum())
         gradient[:-1] += penalty * weights[:-1]
+        if np.abs(gradient).max() < 1e-5:
+            break
         moments[0] += 0.1 * (gradient - moments[0])
         moments[1] += 0.001 * (gradient**2 - moments[1])
         weights -= 0.02 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)

@@ -216,6 +216,29 @@ def test_fingerprints_compare_with_the_next_document(spark, rows):
     assert 0.35 < near[0] < 0.65 and near[1] == 1
 
 
+def test_fingerprints_merge_into_those_of_the_whole(spark):
+    texts = [" ".join(prose(k, n)) for k, n in enumerate([3, 5, 7, 40, 300, 0, 9])]
+    words = lambda text: fingerprints.fingerprint(F.col(text))
+    rows = spark.createDataFrame(list(itertools.permutations(texts, 2)), "a string, b string")
+    for row in rows.select(fingerprints.merged(words("a"), words("b")).alias("merged"), words("a").alias("a"), words("b").alias("b")).collect():
+        low = sorted({x for x in row.a + row.b if x < 2**32 // fingerprints.SCALE})
+        assert row.merged == (low or sorted(row.a + row.b)[:1])
+
+
+def test_fingerprint_report_of_no_documents(spark, tmp):
+    spark.createDataFrame([], DOCUMENT).write.parquet(f"{tmp}/documents.parquet")
+    assert fingerprints.fingerprint_report(spark, tmp).collect() == []
+
+
+def test_documents_stay_where_they_are_when_leaves_are_few(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "w " * (k % 30), "a", f"s{k % 3}") for k in range(200)], DOCUMENT)
+    mix = lambda: sorted((r.doc_id, r.epoch) for r in mixing.production_mix(docs).collect())
+    assert "Exchange hash" not in mixing.production_mix(docs)._jdf.queryExecution().toString()
+    sent = mix()
+    monkeypatch.setattr(mixing, "SENT_LEAVES", 0)
+    assert mix() == sent and len(sent) > 100
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng, texts, labels = random.Random(3), [], []
     for k in range(400):
