@@ -48,6 +48,8 @@ ROUNDS = 3
 MIN_SUPPORT = 3
 #: Share of known identifiers among all candidates of a pattern, and the least score of an added candidate.
 MIN_CONFIDENCE = 0.7
+#: Spans of one text that are handled together.
+PART = 200
 #: Characters read on either side for the context.
 CONTEXT = 60
 
@@ -90,13 +92,43 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
                         F.when(item["found"].isNotNull(), F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(zipped, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("spans")),
-                        step, lambda s: s["spans"])
+    def part_step(state: Column, part: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), state["tail"].alias("tail"), empty.alias("spans"))
+        return _let(F.aggregate(part, start, step), lambda done: F.struct(
+            done["at"].alias("at"), done["tail"].alias("tail"), F.concat(state["parts"], F.array(done["spans"])).alias("parts")))
+
+    none = F.filter(F.array(empty), lambda s: F.lit(False))
+    spans = F.aggregate(_parts(zipped), F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("parts")),
+                        part_step, lambda s: F.flatten(s["parts"]))
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
-def _overlaps(spans: str) -> Callable[[Column], Column]:
-    return lambda a: F.exists(spans, lambda b: (b["start"] < a["end"]) & (a["start"] < b["end"]))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _parts(items: Column) -> Column:
+    """An array in parts of ``PART`` items.
+
+    Adding to an array copies it, so a text with very many spans is worked through part by part.
+    """
+    return _let(items, lambda items: F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PART).cast("int")),
+                                                 lambda k: F.slice(items, k * PART + 1, PART)))
+
+
+def _ranges(spans: Column) -> Column:
+    """Spans in parts, each with the range of text that it covers."""
+    parts = F.filter(_parts(spans), lambda part: F.size(part) > 0)
+    return F.transform(parts, lambda part: F.struct(
+        F.array_min(F.transform(part, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(part, lambda s: s["end"])).alias("end"), part.alias("spans")))
+
+
+def _overlaps(ranges: str) -> Callable[[Column], Column]:
+    """Whether a span overlaps one of those that ``_ranges`` put in the column."""
+    meets = lambda a, b: (b["start"] < a["end"]) & (a["start"] < b["end"])
+    return lambda a: F.exists(ranges, lambda part: meets(a, part) & F.exists(part["spans"], lambda b: meets(a, b)))
 
 
 def _in_order(spans: Column) -> Column:
@@ -124,11 +156,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     for kind, pattern in (FORMATS | CANDIDATES).items():
         rows = rows.withColumn(f"_{kind}", _matches(F.col("text"), kind, pattern))
     base = F.concat(*[F.filter(f"_{kind}", _of_format(kind)) for kind in FORMATS])
-    apart = lambda kind: F.filter(f"_{kind}", lambda c: ~_overlaps("known")(c))
+    apart = lambda kind: F.filter(f"_{kind}", lambda c: ~_overlaps("known_ranges")(c))
     five_digits = lambda c: F.length(F.regexp_replace(c["found"], "[^0-9]", "")) >= 5
     # A token inside a spaced number may be the identifier by itself, but counts as no candidate of its own.
-    tokens = F.transform(apart("token"), lambda c: c.withField("kind", F.when(_overlaps("_number")(c), "part").otherwise("number")))
-    marked = (rows.withColumn("known", base).withColumn("_number", F.filter(apart("number"), five_digits))
+    tokens = F.transform(apart("token"), lambda c: c.withField("kind", F.when(_overlaps("number_ranges")(c), "part").otherwise("number")))
+    marked = (rows.withColumn("known", base).withColumn("known_ranges", _ranges(F.col("known")))
+              .withColumn("_number", F.filter(apart("number"), five_digits)).withColumn("number_ranges", _ranges(F.col("_number")))
               .select("doc_id", "text_hash", "known", F.concat("_number", tokens, apart("address")).alias("other")).checkpoint())
 
     added = _found_by_context(marked)
@@ -188,15 +221,23 @@ def redact(documents: DataFrame) -> DataFrame:
     found = find_personal_data(documents).where(F.size("spans") > 0).distinct().select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
 
-    def step(state: Column, s: Column) -> Column:
-        apart = s["start"] >= state["at"]
-        kept = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], kept, F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-                        .otherwise(state["out"]).alias("out"))
-
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    def step(base: Column, text: Column) -> Callable[[Column, Column], Column]:
+        def add(state: Column, s: Column) -> Column:
+            kept = F.substring(text, state["at"] - base + 1, s["start"] - state["at"])
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                            F.when(s["start"] >= state["at"], F.concat(state["out"], kept, F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+                            .otherwise(state["out"]).alias("out"))
+        return add
+
+    def part_step(state: Column, part: Column) -> Column:
+        at = state["at"]
+        length = F.array_max(F.transform(part, lambda s: s["end"])) - at
+        done = _let(F.substring(F.col("text"), at + 1, length), lambda text: F.aggregate(
+            part, F.struct(at.alias("at"), F.lit("").alias("out")), step(at, text)))
+        return _let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["outs"], F.array(d["out"])).alias("outs")))
+
+    clean = F.aggregate(_parts(F.col("_spans")), F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("outs")),
+                        part_step, lambda s: F.concat(F.array_join(s["outs"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     joined = documents.join(found, documents["doc_id"].eqNullSafe(F.col("_id"))
                             & (F.xxhash64(documents["text"]) == F.col("_hash")), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))).select(

@@ -196,6 +196,13 @@ def test_context_finds_spaced_numbers_spelled_addresses_and_text_edges(spark):
     assert clean == [f.format("<EMAIL>" if "write" in f else "<PHONE>") for f, _ in hidden] + plain
 
 
+def test_very_many_spans_in_one_text(spark):
+    # Addresses made up for the test.
+    text = " ".join(f"é{k % 7} a{k}@example.org,b@c.d 10.0.{k % 256}.1" for k in range(15_000))
+    row, = personal_data.redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.text == " ".join(f"é{k % 7} <EMAIL>,<EMAIL> <IP>" for k in range(15_000))
+
+
 def test_mix_meets_weights_and_hands_shortages_to_siblings_first(spark):
     table = [(k, "w " * 10, "a" if k < 900 else "b", ("x" if k % 30 else "y") if k < 900 else "z") for k in range(1000)]
     docs = spark.createDataFrame(table, DOCUMENT)
