@@ -8,7 +8,7 @@ summed inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.distinct import approx_distinct
@@ -70,6 +70,11 @@ def distinct_words_approx(lines: DataFrame, lg_k: int = 16, line_col: str = "lin
 _ASCII_MARKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+def strip_marks(word: Column) -> Column:
+    """A word without the ASCII characters other than letters and digits at its ends."""
+    return F.regexp_replace(word, rf"\A{_ASCII_MARKS}|{_ASCII_MARKS}\z", "")
+
+
 def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that set each file apart: ``(src_file, rank, word, cnt, score)``.
 
@@ -77,7 +82,7 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     the file times ``ln(files / files holding the word)``, to six decimals; ties go by
     word bytes.  Words are cleaned after counting, once per distinct token of a file.
     """
-    word = F.regexp_replace(F.lower("word"), rf"\A{_ASCII_MARKS}|{_ASCII_MARKS}\z", "")
+    word = strip_marks(F.lower("word"))
     counts = (word_count_per_file(lines).groupBy("src_file", word.alias("word"))
               .agg(F.sum("cnt").alias("cnt")).filter(F.col("word") != ""))
     holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("__holding"))

@@ -11,12 +11,12 @@ import os
 
 import pytest
 
-from adtally.plans import ad_reports, count_reports, output_reports, timeline_reports, topic_reports, word_reports
+from adtally.plans import ad_reports, book_index, count_reports, output_reports, timeline_reports, topic_reports, word_reports
 
 from helpers import canon, duck_for
 
 MODULES = [ad_reports, word_reports, topic_reports, count_reports, output_reports,
-           timeline_reports]
+           timeline_reports, book_index]
 
 
 def paired_queries():
