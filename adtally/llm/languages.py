@@ -84,8 +84,13 @@ def _text_evidence(text: Column, profiles: dict[str, np.ndarray]) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """The text of a page without markup, scripts and styles."""
-    text = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    """The text of a page without markup, scripts and styles.
+
+    As in a browser, a script, style or tag that is never closed takes the rest of the page.  So each character is
+    looked at about once, however many tags are left open.
+    """
+    text = F.regexp_replace(F.coalesce(html, F.lit("")),
+                            r"(?is)<(script|style)\b(?:.*?</\1\s*>|.*)|<[a-z/!?][^>]*(?:>|\z)", " ")
     return F.trim(F.regexp_replace(text, r"&[a-zA-Z#0-9]{1,10};|\s+", " "))
 
 
