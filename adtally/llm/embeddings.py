@@ -9,7 +9,7 @@ are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from adtally.llm.components import connected_components
 from adtally.llm.disk import prepare_checkpoints
 from adtally.sources.tables import read_table
 
-BLOCKS, CODEWORDS = 2, 256
-#: Filters that a vector passes on average, in each of the independent codes.
-FILTERS_PASSED, CODES = 24, 6
+#: Blocks of dimensions, the most codewords for each, and the independent codes.
+BLOCKS, CODEWORDS, CODES = 2, 256, 6
+#: Share of the pairs right at the least cosine that meet in a filter, and the random pairs it is measured on.
+RECALL, TRIALS = 0.995, 400
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -31,28 +32,52 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _filters(seed: int):
+def _scores(vectors: np.ndarray, turn: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What each codeword of each block adds to a vector's closeness to a filter."""
+    width = words.shape[1]
+    turned = np.pad(vectors @ turn, ((0, 0), (0, width * BLOCKS - len(turn))))
+    return np.einsum("nbw,bwc->bnc", turned.reshape(-1, BLOCKS, width), words)
+
+
+@lru_cache(maxsize=16)
+def _codes(seed: int, size: int, least_cosine: float) -> tuple[list, float]:
+    """The codes for vectors of ``size`` dimensions, and how close a vector must be to the filters that it passes.
+
+    That threshold is the highest at which random pairs of the least cosine still meet, whatever the
+    dimension.  A few dimensions need few codewords to cover all directions.
+    """
+    rng, width = np.random.default_rng([seed, size]), -(-size // BLOCKS)
+    words = rng.normal(size=(CODES, BLOCKS, width, min(CODEWORDS, 4 ** width)))
+    words /= np.linalg.norm(words, axis=2, keepdims=True) * BLOCKS**0.5
+    codes = [(np.linalg.qr(rng.normal(size=(size, size)))[0], w) for w in words]
+    a, b = rng.normal(size=(2, TRIALS, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+    b = least_cosine * a + (1 - least_cosine**2) ** 0.5 * b
+    meet = np.full(TRIALS, -np.inf)
+    for code in codes:
+        (a_left, a_right), (b_left, b_right) = _scores(a, *code), _scores(b, *code)
+        for k in range(TRIALS):
+            both = np.minimum(np.add.outer(a_left[k], a_right[k]), np.add.outer(b_left[k], b_right[k]))
+            meet[k] = max(meet[k], both.max())
+    return codes, float(np.quantile(meet, 1 - RECALL))
+
+
+def _filters(seed: int, least_cosine: float):
     """The filters that each vector passes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = {}
         for batch in batches:
             sizes = batch.column("vector").value_lengths().to_numpy()
             for size in np.unique(sizes):
                 same = batch.filter(pa.array(sizes == size))
-                vectors, width = _matrix(same.column("vector")), -(-int(size) // BLOCKS)
+                vectors = _matrix(same.column("vector"))
                 vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                if size not in codes:
-                    rng = np.random.default_rng([seed, int(size)])
-                    words = rng.normal(size=(CODES, BLOCKS, width, CODEWORDS))
-                    words /= np.linalg.norm(words, axis=2, keepdims=True) * BLOCKS**0.5
-                    codes[size] = [(np.linalg.qr(rng.normal(size=(size, size)))[0], w) for w in words]
-                least = NormalDist().inv_cdf(1 - FILTERS_PASSED / CODEWORDS**BLOCKS) / (width * BLOCKS)**0.5
+                codes, least = _codes(seed, int(size), least_cosine)
                 for at in range(0, len(vectors), 1000):
-                    for code, (turn, words) in enumerate(codes[size]):
-                        turned = np.pad(vectors[at:at + 1000] @ turn, ((0, 0), (0, width * BLOCKS - size)))
-                        scores = np.einsum("nbw,bwc->bnc", turned.reshape(-1, BLOCKS, width), words)
-                        left, right = scores
+                    for code, (turn, words) in enumerate(codes):
+                        left, right = _scores(vectors[at:at + 1000], turn, words)
                         n = len(left)
                         # Only first codewords that the best second one could lift over the threshold go on.
                         row, first = np.nonzero(left >= least - right.max(axis=1, keepdims=True))
@@ -79,6 +104,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, seed:
     row ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the least
     id reachable by links) and ``kept`` (whether the row has that id).
 
+    Different vectors are compared where they pass a common filter, which 99.5% of the pairs right at the least cosine
+    do, and more of the closer ones, in any number of dimensions.
+
     Equal vectors of a label count as one until the end, so copies cost no
     pairs.  Vectors that are null, empty or zero, hold a null, NaN or infinite component or have
     no label link with nothing, nor do vectors of different lengths or rows without an id.
@@ -90,7 +118,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, seed:
              & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     classes = (rows.where(sound).groupBy("label", "vector")
                .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint())
-    passed = classes.select("id", "label", "vector").mapInArrow(_filters(seed), "id long, label long, filter long")
+    passed = classes.select("id", "label", "vector").mapInArrow(_filters(seed, least_cosine), "id long, label long, filter long")
     a, b = (passed.select(F.col("id").alias(end), "label", "filter") for end in "ab")
     pairs = a.join(b, ["label", "filter"]).where("a < b").select("a", "b").distinct()
     side = lambda end, name: classes.select(F.col("id").alias(end), F.col("vector").alias(name), F.col("copies").alias(f"{end}_copies"))

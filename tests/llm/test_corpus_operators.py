@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -158,14 +159,15 @@ def test_embeddings_match_all_pairs(spark):
         k: (count[k], c) for k, c in components(label, links).items()}
 
 
-def test_most_embeddings_just_over_the_threshold_are_found(spark):
+@pytest.mark.parametrize("size", [1, 2, 4, 8, 16, 64, 300])
+def test_most_embeddings_just_over_the_threshold_are_found(spark, size):
     rng = np.random.default_rng(4)
-    vectors = np.repeat(rng.normal(size=(80, 64)), 5, axis=0) + rng.normal(size=(400, 64)) * 0.26
+    vectors = np.repeat(rng.normal(size=(80, size)), 5, axis=0) + rng.normal(size=(400, size)) * 0.26
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     true = int((unit @ unit.T >= 0.93).sum()) - 400
     table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label long")
     found = embeddings.near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0]
-    assert 0.95 * true <= found <= true
+    assert 0.97 * true <= found <= true
 
 
 def test_personal_data_by_format_and_by_context(spark):
@@ -282,6 +284,16 @@ def test_page_language_uses_all_evidence(spark):
     assert found[50].lang == "de" and found[50].text_lang is None and found[52].lang == "en" and len(found) == 23
 
 
+def test_tags_left_open_take_the_rest_of_the_page(spark):
+    pages = {"a <b>b</b> c": "a b c", "1 < 2 > 0": "1 < 2 > 0", "a<script>x</script >b<STYLE>y</style>c": "a b c",
+             "a <script> b </style> c": "a", "a <p b": "a", None: "", "a <scripted>b": "a b", "x" + "<script " * 60_000: "x",
+             "y" + "<script>" * 60_000: "y", "z" + "<" * 100_000 + "p>": "z" + "<" * 99_999}
+    found = spark.createDataFrame([(p,) for p in pages], "html string").select("html", languages.visible_text(F.col("html")).alias("t"))
+    started = time.monotonic()
+    assert {r.html: r.t for r in found.collect()} == pages
+    assert time.monotonic() - started < 20
+
+
 OPERATORS = {
     "near_duplicates": lambda d: near_duplicates.without_near_duplicates(d),
     "repeated_passages": repeated_passages.remove_repeated_passages,
