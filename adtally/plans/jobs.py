@@ -8,6 +8,8 @@ replace earlier output, so a refused job leaves the disk as it was.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.operators import ads, words
-from adtally.session import checkpoint_root
-from adtally.sources.paths import check_apart, check_output, exists
+from adtally.session import checkpoint_root, scratch_path
+from adtally.sources.paths import check_apart, check_output, delete, exists
 from adtally.sources.sinks import write_tsv, write_tuples
 from adtally.sources.text import read_counts, read_lines, with_line_positions
 
@@ -143,15 +145,19 @@ def load_and_report(lines: DataFrame, table_root: str, quarantine_root: str,
     reports them too.  Returns the affected days, and the report figures
     that changed: ``(area_id, day, old_pv, old_click, pv, click)``, 0 where there are none.
     """
+    with _lines_to_load(lines) as lines:
+        return _load_and_report(lines, table_root, quarantine_root, report_root)
+
+
+def _load_and_report(lines: DataFrame, table_root: str, quarantine_root: str,
+                     report_root: str) -> tuple[DataFrame, DataFrame]:
     spark = lines.sparkSession
-    checkpoint_root(spark)
     pending = f"{report_root.rstrip('/')}/_pending_days"  # readers of the report skip names with an underscore
-    lines = _with_file_day(lines.select("src_file", "offset", "line")).checkpoint()
     affected = ads.parse_log(lines, on_malformed="drop", keep=[]).select("day")
     if exists(spark, table_root):
-        files = lines.select("file_day", "src_file").distinct()
+        files = lines.select("file_day", "src_file").distinct().checkpoint()
         affected = affected.union(_of_file_days(spark, table_root, EVENT_TABLE_SCHEMA, files)
-                                  .join(files, ["file_day", "src_file"], "left_semi").select("day"))
+                                  .join(F.broadcast(files), ["file_day", "src_file"], "left_semi").select("day"))
     if exists(spark, pending):
         affected = affected.union(spark.read.schema("day string").parquet(pending))
     affected = affected.distinct().checkpoint()
@@ -160,11 +166,12 @@ def load_and_report(lines: DataFrame, table_root: str, quarantine_root: str,
         old = read_day_partitions(spark, report_root).join(affected, "day", "left_semi").checkpoint()
     affected.write.mode("overwrite").parquet(pending)
 
-    ingest_ad_log(lines.drop("file_day"), table_root, quarantine_root)
+    _load(lines, table_root, quarantine_root)
     first, last = affected.agg(F.min("day"), F.max("day")).first()
-    events = (read_event_table(spark, table_root).filter(F.col("day").between(F.lit(first), F.lit(last)))
-              .join(affected, "day", "left_semi"))
-    report = ads.ctr_report(events).select(*REPORT_COLUMNS).checkpoint()
+    events = read_event_table(spark, table_root).filter(F.col("day").between(F.lit(first), F.lit(last)))
+    # Counted before the join, which then moves one row per area and day instead of every event.
+    counts = ads.area_day_counts(events).join(affected, "day", "left_semi")
+    report = ads.ctr_report_from_counts(counts).checkpoint()
     emptied = old.select("day").distinct().join(report, "day", "left_anti")
     write_day_partitions(report.unionByName(emptied, allowMissingColumns=True), report_root)
     affected.limit(0).write.mode("overwrite").parquet(pending)
@@ -194,7 +201,7 @@ def reload_ad_log(corrected: DataFrame, table_root: str, quarantine_root: str, r
     newer = (versions.join(known.withColumnRenamed("version", "loaded"), "src_file", "left")
              .where("loaded IS NULL OR version > loaded").drop("loaded").checkpoint())
     merged = known.join(newer, "src_file", "left_anti").unionByName(newer).checkpoint()
-    lines = corrected.join(newer, ["src_file", "version"], "left_semi")
+    lines = corrected.join(F.broadcast(newer), ["src_file", "version"], "left_semi")
     _, changed = load_and_report(lines, table_root, quarantine_root, report_root)
     merged.write.mode("overwrite").parquet(register)
     return changed
@@ -250,6 +257,30 @@ EVENT_TABLE_SCHEMA = ("src_file string, offset long, area_id string, user_id str
 QUARANTINE_SCHEMA = "src_file string, offset long, line string, reason string, file_day string"
 
 
+@contextmanager
+def _lines_to_load(lines: DataFrame) -> Iterator[DataFrame]:
+    """One line per file and offset, with its file's day.  Of several texts given for one offset, the greatest is taken.
+
+    Lines hardly ever repeat, so a hash of each line's place is compared first, which moves far less than
+    the lines.  Only if places repeat are the lines grouped, into a new folder that is deleted in the end.
+    """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    lines = lines.select(*INGEST_KEY, "line")
+    places = lines.select(F.xxhash64(*INGEST_KEY).alias("place")).repartition("place")
+    if not places.groupBy("place").count().where("count > 1").count():
+        yield _with_file_day(lines)
+        return
+    # Dealt out before they are grouped: merging them beforehand would sort all lines of a task for few repeats.
+    rows = _with_file_day(lines.repartition(*INGEST_KEY).groupBy(*INGEST_KEY).agg(F.max("line").alias("line")))
+    folder = scratch_path(spark, "log-lines")
+    try:
+        rows.write.option("compression", "zstd").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        delete(spark, folder)
+
+
 def _with_file_day(rows: DataFrame) -> DataFrame:
     """Adds the day in the name of a row's file, ``ad_data_<day>.txt``; ``other`` for other names."""
     found = F.regexp_extract("src_file", r"ad_data_([0-9]+)\.txt$", 1)
@@ -260,7 +291,7 @@ def _of_file_days(spark: SparkSession, root: str, schema: str, loaded: DataFrame
     """The rows of a partitioned table whose file day ``loaded`` names."""
     first, last = loaded.agg(F.min("file_day"), F.max("file_day")).first()
     return (spark.read.schema(schema).parquet(root).where(F.col("file_day").between(F.lit(first), F.lit(last)))
-            .join(loaded.select("file_day").distinct(), "file_day", "left_semi"))
+            .join(F.broadcast(loaded.select("file_day").distinct()), "file_day", "left_semi"))
 
 
 def _replace_rows(new: DataFrame, loaded: DataFrame, root: str, schema: str, partition_by: list[str]) -> None:
@@ -293,9 +324,14 @@ def ingest_ad_log(lines: DataFrame, table_root: str, quarantine_root: str, whole
     With ``whole_files=False``, for files that arrive in pieces, they replace only lines at the same offsets.
     Of several texts given for one offset, the greatest is taken.
     """
-    checkpoint_root(lines.sparkSession)
-    lines = _with_file_day(lines.groupBy(*INGEST_KEY).agg(F.max("line").alias("line"))).checkpoint()
+    with _lines_to_load(lines) as lines:
+        _load(lines, table_root, quarantine_root, whole_files)
+
+
+def _load(lines: DataFrame, table_root: str, quarantine_root: str, whole_files: bool = True) -> None:
     loaded = lines.select("file_day", *(INGEST_KEY[:1] if whole_files else INGEST_KEY)).distinct()
+    if whole_files:  # one row per file: sent to the tasks, so that the table's rows stay where they are
+        loaded = F.broadcast(loaded.checkpoint())
     keep = [*INGEST_KEY, "file_day"]
     events = (ads.parse_log(lines, on_malformed="drop", keep=keep)
               .withColumn("is_impression", F.coalesce(F.col("view_type") == "1", F.lit(False))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -52,6 +53,32 @@ def test_days_left_by_a_stopped_run_are_reported_by_the_next(spark, tmp, monkeyp
     assert report == {("1", "20240311"): (1, 0)}
 
 
+def saved_files(spark) -> dict[str, int]:
+    """Size of each file in the session's checkpoint folder."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return {path: os.path.getsize(path) for folder, _, names in os.walk(root)
+            for path in (os.path.join(folder, name) for name in names)}
+
+
+def test_a_load_makes_no_further_copy_of_the_log(spark, tmp):
+    rng, roots = random.Random(5), [f"{tmp}/{name}" for name in ("events", "bad", "report")]
+    lines = [f"1\t{rng.randbytes(100).hex()}\t1\t20240311" for _ in range(3000)]  # made-up user ids
+    before = saved_files(spark)
+    load(spark, roots, 1, *lines)
+    assert sum(size for path, size in saved_files(spark).items() if path not in before) < 100 * len(lines)
+
+
+def test_repeated_lines_count_once_and_leave_no_folder(spark, tmp):
+    roots = [f"{tmp}/{name}" for name in ("events", "bad", "report")]
+    rows = [(FILE, 0, "1\tu\t1\t20240311"), (FILE, 0, "1\tu\t1\t20240311"), (FILE, 5, "2\tu\t1\t20240311"),
+            (FILE, 5, "broken"), (FILE, 9, "1\tu\t2\t20240311"), (FILE, 9, "1 broken")]
+    before = saved_files(spark)
+    _, changed = jobs.load_and_report(spark.createDataFrame(rows, "src_file string, offset long, line string"), *roots)
+    assert [tuple(r) for r in changed.collect()] == [("1", "20240311", 0, 0, 1, 0)]
+    assert sorted(r.line for r in jobs.read_quarantine(spark, roots[1]).collect()) == ["1 broken", "broken"]
+    assert not any("log-lines" in path for path in saved_files(spark).keys() - before.keys())
+
+
 def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp):
     minute, rng = 60_000, random.Random(3)
     times = [0, 30, 61, 91, 200, 229, 258, 258, 400]  # minutes; 61 comes more than 30 minutes after 30
