@@ -12,7 +12,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +22,9 @@ from adtally.sources.tables import read_table
 
 # Share of events held out for evaluation, chosen by a hash of the event id.
 TEST_SHARE = 0.2
-# What the click model knows of an event, besides the user's profile.
-VISIT = ["user_id", "area_id", "day"]
+# What the click model knows of an event: three categories, and numbers of the user's profile.
+CATEGORIES = ["area_id", "weekday", "gender"]
+NUMBERS = ["age", "age_missing", "score", "score_missing"]
 
 
 def held_out() -> Column:
@@ -32,23 +32,15 @@ def held_out() -> Column:
     return F.abs(F.xxhash64("src_file", "offset")) % 1000 < int(TEST_SHARE * 1000)
 
 
-def visit_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per user, area and day: training impressions and clicks, weekday and the user's clean profile.
+def event_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The events with their weekday and the user's clean profile.
 
-    The model sees nothing else of an event, so events are summed before they meet the
-    profiles, and a very active user brings few rows.  Missing profile values become neutral
-    numbers plus a 0/1 flag, so an event without a profile still scores.
+    Missing profile values become neutral numbers plus a 0/1 flag, so an event without a profile still scores.
     """
     clean = prof.profile_clean(profiles).select("user_id", "age", "gender", "score")
-    shown, training = is_impression(F.col("view_type")), ~held_out()
-    visits = events.groupBy(*VISIT).agg(F.count_if(training & shown).alias("train_pv"),
-                                        F.count_if(training).alias("train_events"))
-    d = day_to_date(F.col("day"))
-    # Category values get a prefix: MLlib cannot name a feature after an empty string.
-    return visits.join(clean, "user_id", "left").select(
-        *VISIT, "train_pv", (F.col("train_events") - F.col("train_pv")).alias("train_clicks"),
-        F.concat(F.lit("area:"), F.col("area_id")).alias("area_cat"),
-        F.coalesce(F.dayofweek(d), F.lit(0)).cast("string").alias("weekday"),
+    return events.join(clean, "user_id", "left").select(
+        *events.columns,
+        F.coalesce(F.dayofweek(day_to_date(F.col("day"))), F.lit(0)).cast("string").alias("weekday"),
         F.coalesce(F.col("gender"), F.lit("unknown")).alias("gender"),
         F.coalesce(F.col("age"), F.lit(0)).cast("double").alias("age"),
         F.col("age").isNull().cast("double").alias("age_missing"),
@@ -57,40 +49,54 @@ def visit_features(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def click_pipeline() -> Pipeline:
-    cats = ["area_cat", "weekday", "gender"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
+    idx = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORIES]
+    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES],
                         handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in cats]
-                          + ["age", "age_missing", "score", "score_missing"], outputCol="features")
+    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + NUMBERS, outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label", featuresCol="features",
                             weightCol="weight")
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
-def train_click_model(visits: DataFrame) -> PipelineModel:
-    """Fit the click model on the events not held out, each visit weighted by its clicks and impressions."""
-    outcomes = F.expr("stack(2, 1D, double(train_clicks), 0D, double(train_pv)) AS (label, weight)")
-    rows = visits.select("*", outcomes).where("weight > 0").cache()
+def train_click_model(features: DataFrame) -> PipelineModel:
+    """Fit the click model on the events not held out.
+
+    Events that the model cannot tell apart are summed to one row, weighted by their clicks and impressions.  So the
+    rows it goes through again and again are bounded by the values of the features, not by the log.
+    """
+    shown = F.count_if(is_impression(F.col("view_type")))
+    outcomes = F.expr("stack(2, 1D, double(events - pv), 0D, double(pv)) AS (label, weight)")
+    # Category values get a prefix: MLlib cannot name a feature after an empty string.
+    named = [F.concat(F.lit("="), F.col(c)).alias(f"{c}_cat") for c in CATEGORIES]
+    rows = (features.where(~held_out()).groupBy(*CATEGORIES, *NUMBERS)
+            .agg(shown.alias("pv"), F.count(F.lit(1)).alias("events"))
+            .select(*named, *NUMBERS, outcomes).where("weight > 0").cache())
     try:
         return click_pipeline().fit(rows)
     finally:
         rows.unpersist()
 
 
-def click_probability(model: PipelineModel, visits: DataFrame) -> DataFrame:
-    """The predicted click probability of every user, area and day.
+def click_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """The events with their predicted click probability, ``p_click``.
 
-    The feature stages run as fitted; the logistic function itself is written
-    with built-in array expressions over the fitted coefficients, so scoring
-    stays in generated code.
+    The logistic function is written with built-in expressions over the fitted coefficients.  Those of the category
+    values come from small tables sent to every task, so that no event is moved or turned into a vector.
     """
-    lr = model.stages[-1]
-    prepared = PipelineModel(model.stages[:-1]).transform(visits)
-    weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
-    margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
-                         F.lit(0.0), lambda acc, y: acc + y) + F.lit(float(lr.intercept))
-    return prepared.select(*VISIT, (1.0 / (1.0 + F.exp(-margin))).alias("p_click"))
+    spark, lr = features.sparkSession, model.stages[-1]
+    weights = [float(w) for w in lr.coefficients.toArray()]
+    margin = F.lit(float(lr.intercept))
+    for name, indexer in zip(CATEGORIES, model.stages):
+        labels = indexer.labels
+        levels = [(label[1:], w) for label, w in zip(labels, weights)]
+        table = spark.createDataFrame(levels, f"{name} string, {name}_weight double")
+        features = features.join(F.broadcast(table), name, "left")
+        # The place after the last label stands for values not seen in training.
+        margin = margin + F.coalesce(F.col(f"{name}_weight"), F.lit(weights[len(labels)]))
+        weights = weights[len(labels) + 1:]
+    for name, weight in zip(NUMBERS, weights, strict=True):
+        margin = margin + F.col(name) * F.lit(weight)
+    return features.withColumn("p_click", 1.0 / (1.0 + F.exp(-margin)))
 
 
 def held_out_auc(scored: DataFrame) -> float:
@@ -103,11 +109,11 @@ def held_out_auc(scored: DataFrame) -> float:
 def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 80% of the events, then score all events with a click probability."""
     events = ad_events(spark, data_dir, keep=["src_file", "offset"])
-    visits = visit_features(events, read_table(spark, data_dir, "user_profile"))
-    scores = click_probability(train_click_model(visits), visits)
+    features = event_features(events, read_table(spark, data_dir, "user_profile"))
+    scored = click_probability(train_click_model(features), features)
     label = F.when(is_impression(F.col("view_type")), 0.0).otherwise(1.0)
-    return events.join(scores, VISIT).select(
-        "src_file", "offset", *VISIT, label.alias("label"), "p_click", held_out().alias("is_test"))
+    return scored.select("src_file", "offset", "user_id", "area_id", "day", label.alias("label"), "p_click",
+                         held_out().alias("is_test"))
 
 
 SEGMENTS = 5

@@ -142,6 +142,27 @@ def test_click_model_ranks_clicks_of_an_area_that_draws_them(spark, tmp_path):
     assert scored.count() == 4000 and models.held_out_auc(scored) > 0.8
 
 
+def test_click_model_trains_on_few_rows_however_many_users(spark, tmp_path, monkeypatch):
+    # Made-up log: 500 users without a profile in two areas on one day, seen alike by the model.
+    from adtally.plans import models
+    number, seen, pipeline = F.col("id"), [], models.click_pipeline
+
+    class Counting:
+        def fit(self, rows):
+            seen.append(rows.count())
+            return pipeline().fit(rows)
+
+    monkeypatch.setattr(models, "click_pipeline", Counting)
+    spark.range(3000).select(
+        F.format_string("%d\tu%d\t%d\t20240301", number % 2, number % 500, number % 3).alias("line"),
+        number.alias("offset"), F.lit("log").alias("src_file")).write.parquet(f"{tmp_path}/ad_log.parquet")
+    spark.createDataFrame([], "user_id string, age int, gender string, score int"
+                          ).write.parquet(f"{tmp_path}/user_profile.parquet")
+    scored = models.click_propensity_model(spark, str(tmp_path))
+    assert seen == [4]  # an area and an outcome each
+    assert scored.where("p_click > 0 AND p_click < 1").count() == 3000
+
+
 def test_segments_are_nearest_centres(spark, small_dir):
     from adtally.plans import models
     from adtally.plans.ad_reports import ad_events
