@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtally.functions.adlog import field, is_valid_line, split_fields
 from adtally.operators import ads, words
 from adtally.session import checkpoint_root, scratch_path
 from adtally.sources.paths import check_apart, check_output, delete, exists
@@ -153,11 +154,12 @@ def _load_and_report(lines: DataFrame, table_root: str, quarantine_root: str,
                      report_root: str) -> tuple[DataFrame, DataFrame]:
     spark = lines.sparkSession
     pending = f"{report_root.rstrip('/')}/_pending_days"  # readers of the report skip names with an underscore
-    affected = ads.parse_log(lines, on_malformed="drop", keep=[]).select("day")
+    contents = _contents(lines)
+    files = _files(contents)
+    affected = contents.where("valid").select("day")
     if exists(spark, table_root):
-        files = lines.select("file_day", "src_file").distinct().checkpoint()
         affected = affected.union(_of_file_days(spark, table_root, EVENT_TABLE_SCHEMA, files)
-                                  .join(F.broadcast(files), ["file_day", "src_file"], "left_semi").select("day"))
+                                  .join(files, ["file_day", "src_file"], "left_semi").select("day"))
     if exists(spark, pending):
         affected = affected.union(spark.read.schema("day string").parquet(pending))
     affected = affected.distinct().checkpoint()
@@ -166,7 +168,7 @@ def _load_and_report(lines: DataFrame, table_root: str, quarantine_root: str,
         old = read_day_partitions(spark, report_root).join(affected, "day", "left_semi").checkpoint()
     affected.write.mode("overwrite").parquet(pending)
 
-    _load(lines, table_root, quarantine_root)
+    _load(lines, contents, files, table_root, quarantine_root)
     first, last = affected.agg(F.min("day"), F.max("day")).first()
     events = read_event_table(spark, table_root).filter(F.col("day").between(F.lit(first), F.lit(last)))
     # Counted before the join, which then moves one row per area and day instead of every event.
@@ -287,6 +289,21 @@ def _with_file_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_day", F.when(found != "", found).otherwise("other"))
 
 
+def _contents(lines: DataFrame) -> DataFrame:
+    """``(src_file, valid, day, file_day)``: the days that each file's events name, all listed in one pass over the lines.
+
+    Malformed lines are not valid and have no day, so a file has one row for all of them.
+    """
+    checked = lines.select("src_file", "line", is_valid_line(F.col("line")).alias("valid"))
+    day = field(split_fields(F.col("line")), ads.EVENT_COLUMNS.index("day"))
+    return _with_file_day(checked.select("src_file", "valid", F.when(F.col("valid"), day).alias("day")).distinct()).checkpoint()
+
+
+def _files(contents: DataFrame) -> DataFrame:
+    """The files of ``contents``, one row each: sent to the tasks, so that a table's rows stay where they are."""
+    return F.broadcast(contents.select("file_day", "src_file").distinct().checkpoint())
+
+
 def _of_file_days(spark: SparkSession, root: str, schema: str, loaded: DataFrame) -> DataFrame:
     """The rows of a partitioned table whose file day ``loaded`` names."""
     first, last = loaded.agg(F.min("file_day"), F.max("file_day")).first()
@@ -294,11 +311,12 @@ def _of_file_days(spark: SparkSession, root: str, schema: str, loaded: DataFrame
             .join(F.broadcast(loaded.select("file_day").distinct()), "file_day", "left_semi"))
 
 
-def _replace_rows(new: DataFrame, loaded: DataFrame, root: str, schema: str, partition_by: list[str]) -> None:
+def _replace_rows(new: DataFrame, filled: DataFrame, loaded: DataFrame, root: str, schema: str,
+                  partition_by: list[str]) -> None:
     """Write ``new`` into a partitioned Parquet table in place of the rows that ``loaded`` names.
 
-    ``loaded`` has the file day and the file, or the file and offset, of the rows to
-    replace.  Only partitions of the loaded file days are read and written: their first and last day
+    ``filled`` lists the partitions that ``new`` has rows for.  ``loaded`` has the file day and the file, or the file and
+    offset, of the rows to replace.  Only partitions of the loaded file days are read and written: their first and last day
     bound the scan while Spark plans.  Spark writes beside the table and swaps whole partitions at
     the end, so it may read what it replaces.  A partition that loses all its
     rows is left with one row of nulls, which the read functions leave out.
@@ -308,8 +326,10 @@ def _replace_rows(new: DataFrame, loaded: DataFrame, root: str, schema: str, par
     if exists(spark, root):
         old = _of_file_days(spark, root, schema, loaded)
         rows = old.join(loaded, loaded.columns, "left_anti").where("src_file IS NOT NULL").unionByName(new)
-        emptied = (old.select(*partition_by).distinct()
-                   .join(rows.select(*partition_by).distinct(), partition_by, "left_anti"))
+        kept = F.count_if(F.col("replaced").isNull() & F.col("src_file").isNotNull())
+        emptied = (old.join(loaded.withColumn("replaced", F.lit(True)), loaded.columns, "left")
+                   .groupBy(*partition_by).agg(kept.alias("kept")).where("kept = 0").drop("kept")
+                   .join(filled, partition_by, "left_anti"))
         rows = rows.unionByName(emptied, allowMissingColumns=True)
     (rows.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(root))
@@ -325,18 +345,18 @@ def ingest_ad_log(lines: DataFrame, table_root: str, quarantine_root: str, whole
     Of several texts given for one offset, the greatest is taken.
     """
     with _lines_to_load(lines) as lines:
-        _load(lines, table_root, quarantine_root, whole_files)
+        contents = _contents(lines)
+        loaded = _files(contents) if whole_files else lines.select("file_day", *INGEST_KEY).distinct()
+        _load(lines, contents, loaded, table_root, quarantine_root)
 
 
-def _load(lines: DataFrame, table_root: str, quarantine_root: str, whole_files: bool = True) -> None:
-    loaded = lines.select("file_day", *(INGEST_KEY[:1] if whole_files else INGEST_KEY)).distinct()
-    if whole_files:  # one row per file: sent to the tasks, so that the table's rows stay where they are
-        loaded = F.broadcast(loaded.checkpoint())
+def _load(lines: DataFrame, contents: DataFrame, loaded: DataFrame, table_root: str, quarantine_root: str) -> None:
     keep = [*INGEST_KEY, "file_day"]
     events = (ads.parse_log(lines, on_malformed="drop", keep=keep)
               .withColumn("is_impression", F.coalesce(F.col("view_type") == "1", F.lit(False))))
-    _replace_rows(events, loaded, table_root, EVENT_TABLE_SCHEMA, ["day", "file_day"])
-    _replace_rows(ads.quarantine(lines, keep=keep), loaded, quarantine_root, QUARANTINE_SCHEMA, ["file_day"])
+    _replace_rows(events, contents.where("valid"), loaded, table_root, EVENT_TABLE_SCHEMA, ["day", "file_day"])
+    _replace_rows(ads.quarantine(lines, keep=keep), contents.where("NOT valid"), loaded, quarantine_root,
+                  QUARANTINE_SCHEMA, ["file_day"])
 
 
 def read_event_table(spark: SparkSession, table_root: str) -> DataFrame:

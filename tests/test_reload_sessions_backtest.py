@@ -68,6 +68,26 @@ def test_a_load_makes_no_further_copy_of_the_log(spark, tmp):
     assert sum(size for path, size in saved_files(spark).items() if path not in before) < 100 * len(lines)
 
 
+def test_a_load_reads_the_log_four_times(spark, tmp):
+    """To look for repeated lines, to list files and days, to write the events and to write the malformed lines."""
+    roots, read = [f"{tmp}/{name}" for name in ("events", "bad", "report")], spark.sparkContext.accumulator(0)
+    rows = [(FILE, 0, "1\tu\t1\t20240311"), (FILE, 5, "broken"), (FILE, 9, None), ("logs/other.txt", 0, "1\tu\t1\t20240310")]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(lambda row: read.add(1) or row),
+                                  "src_file string, offset long, line string")
+    for passes in (4, 8):  # the second load replaces the rows of the first
+        jobs.load_and_report(lines, *roots)
+        assert read.value == passes * len(rows)
+    assert jobs.read_event_table(spark, roots[0]).count() == 2
+    assert [r.line for r in jobs.read_quarantine(spark, roots[1]).collect()] == ["broken"]
+
+
+def test_a_file_of_lines_without_text_leaves_its_days_and_quarantine_empty(spark, tmp):
+    roots = [f"{tmp}/{name}" for name in ("events", "bad", "report")]
+    load(spark, roots, 1, "1\tu\t1\t20240311", "broken")
+    assert load(spark, roots, 2, None) == ([("1", "20240311", 1, 0, 0, 0)], {})
+    assert jobs.read_event_table(spark, roots[0]).count() == jobs.read_quarantine(spark, roots[1]).count() == 0
+
+
 def test_repeated_lines_count_once_and_leave_no_folder(spark, tmp):
     roots = [f"{tmp}/{name}" for name in ("events", "bad", "report")]
     rows = [(FILE, 0, "1\tu\t1\t20240311"), (FILE, 0, "1\tu\t1\t20240311"), (FILE, 5, "2\tu\t1\t20240311"),
