corpus_index: deal lines to small tasks before splitting them into words

Symptom: corpus_index spilled to disk, as each task sorted every word of its part of the input, and the word lists were then sorted and moved twice more.
Evidence: On 8 million lines (0.30 GB, 8 local cores, 4 GB, 12 shuffle partitions) it spilled 23.6 GB of memory, 13.3 GB of it while splitting lines. The plan also sent every single token to Python, as the filter on empty words was pushed below the grouping.
Fix: Slices of books are dealt to tasks of 4 MB of text each, case and accents are settled once per line, and words are grouped once instead of twice.
Effect: at 1 GB of input CPU 864 -> 710 s, shuffle 1.72 -> 1.39 GB, spill 0.61 -> 0.00 GB, read 0.33 -> 0.54 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 201 -> 268 MB; at 6 GB of input CPU 4241 -> 3332 s, shuffle 10.39 -> 8.43 GB, spill 5.17 -> 0.00 GB, read 2.19 -> 3.46 GB, longest task 103 -> 31 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 981 -> 856 s, shuffle 1.72 -> 1.39 GB, spill 0.60 -> 0.00 GB, read 0.33 -> 0.54 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 201 -> 268 MB.

@@ -23,28 +23,40 @@ from adtally.streaming.sinks import folder_numbers
 #: Partitions that the words of one load are spread over.
 PARTS = 32
 
+#: Bytes of text that one task splits into words.  Sorting the words takes about thirty times as much memory.
+TASK_BYTES = 4 << 20
+
+#: Neighbouring lines of a book that go to the same task, so that a long book is shared by many.
+SLICE_LINES = 2000
+
 
 @F.pandas_udf(StringType())
-def _composed(words: pd.Series) -> pd.Series:
-    return words.map(lambda word: word and unicodedata.normalize("NFC", word))
+def _composed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: text and unicodedata.normalize("NFC", text))
+
+
+def _plain(text: Column) -> Column:
+    """A token, or a whole line of them, in lower case and with accents composed."""
+    lower = F.lower(text)
+    # Only texts with other than ASCII characters can change, so only they are sent to Python.
+    return F.coalesce(_composed(F.when(lower.rlike(r"[^\x00-\x7F]"), lower)), lower)
 
 
 def index_word(token: Column) -> Column:
     """A token as it stands in the index: lower case, accents composed, no ASCII marks at its ends."""
-    lower = F.lower(token)
-    # Only words with other than ASCII characters can change, so only they are sent to Python.
-    return strip_marks(F.coalesce(_composed(F.when(lower.rlike(r"[^\x00-\x7F]"), lower)), lower))
+    return strip_marks(_plain(token))
 
 
-def word_lines(lines: DataFrame) -> DataFrame:
+def word_lines(lines: DataFrame, tasks: int) -> DataFrame:
     """``(word, src_file, line_nos)``: the lines of each book that hold a word, ascending, each once.
 
-    Tokens are brought to their index form once per book, after their lines have been gathered.
+    Words are those of :func:`index_word`, but case and accents are settled once per line, before it is split: neither reaches
+    across white space.  A task sorts all of its words, so the lines are first dealt to ``tasks`` tasks, in slices of books.
     """
-    tokens = (tokenize(lines, "whitespace", keep=["src_file", "line_no"]).groupBy("src_file", "token")
-              .agg(F.collect_set("line_no").alias("line_nos")))
-    return (tokens.select("src_file", index_word(F.col("token")).alias("word"), "line_nos").where("word <> ''")
-            .groupBy("word", "src_file").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("line_nos")))).alias("line_nos")))
+    slices = lines.repartition(tasks, "src_file", F.floor(F.col("line_no") / SLICE_LINES))
+    tokens = tokenize(slices.withColumn("line", _plain(F.col("line"))), "whitespace", keep=["src_file", "line_no"])
+    return (tokens.select(strip_marks(F.col("token")).alias("word"), "src_file", "line_no").where("word <> ''")
+            .groupBy("word", "src_file").agg(F.array_sort(F.collect_set("line_no")).alias("line_nos")))
 
 
 def _part(word: Column) -> Column:
@@ -59,9 +71,12 @@ def index_books(lines: DataFrame, index_dir: str) -> None:
     spark = lines.sparkSession
     load = max(folder_numbers(spark, os.path.join(index_dir, "books"), "load"), default=-1) + 1
     order = ["part", "word", "src_file"]
-    (word_lines(lines).withColumn("part", _part(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(*order)
+    books = lines.groupBy("src_file").agg(F.sum(F.octet_length("line")).alias("bytes")).persist()
+    tasks = (books.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES + 1
+    (word_lines(lines, tasks).withColumn("part", _part(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("part").parquet(os.path.join(index_dir, "words", f"load={load}")))
-    lines.select("src_file").distinct().write.mode("overwrite").parquet(os.path.join(index_dir, "books", f"load={load}"))
+    books.select("src_file").hint("rebalance").write.mode("overwrite").parquet(os.path.join(index_dir, "books", f"load={load}"))
+    books.unpersist()
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from adtally.operators import timeline
+from adtally.operators.words import tokenize
 from adtally.plans import book_index, click_drivers, forecast, reach
 from adtally.streaming import jobs as streams
 
@@ -123,3 +125,29 @@ def test_a_changed_book_replaces_its_own_entries_only(spark, tmp):
     assert find("cat") == [("c", 5)]
     plan = book_index.search(spark, tmp, ["cat"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan or "part#" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_lines_give_the_words_that_their_tokens_give_alone(spark):
+    # Made-up lines: sigmas at word ends, accents after spaces and letters, marks that other characters turn into, no text.
+    texts = ["\u039f\u0394\u039f\u03a3 \u03a3\u03a3' \u03a3 A\u03a3.B", "e \u0301e e\u0301 \u0323\u0301 E\u0301\tE\u0323\u0301\r\u0301", "\u037e \u1fef a\u037e \u212a\u212b \u0130I",
+             "\u1100 \u1161\u1100\u1161 \u00a0x\u00a0 \u2003", "The the, THE (the) -- ''", "", " ", None]
+    rows = [(f"b{k % 2}", None if k == 4 else k // 4, text) for k, text in enumerate(texts * 2)]
+    lines = spark.createDataFrame(rows, "src_file string, line_no long, line string")
+    tokens = tokenize(lines, keep=["src_file", "line_no"]).select("src_file", "line_no", book_index.index_word(F.col("token")).alias("word"))
+    expected = {}
+    for r in tokens.where("word <> ''").collect():
+        expected.setdefault((r.word, r.src_file), set()).update([] if r.line_no is None else [r.line_no])
+    found = {(r.word, r.src_file): r.line_nos for r in book_index.word_lines(lines, 3).collect()}
+    assert found == {key: sorted(line_nos) for key, line_nos in expected.items()}
+
+
+def test_longer_books_are_indexed_by_more_tasks(spark, tmp, monkeypatch):
+    asked, word_lines = [], book_index.word_lines
+    monkeypatch.setattr(book_index, "TASK_BYTES", 1000)
+    monkeypatch.setattr(book_index, "word_lines", lambda lines, tasks: asked.append(tasks) or word_lines(lines, tasks))
+    for n in (0, 50, 500):
+        lines = spark.range(n).selectExpr("'book' AS src_file", "id AS line_no", "'ten bytes!' AS line")
+        book_index.index_books(lines, f"{tmp}/{n}")
+        if n:
+            assert [len(r.line_nos) for r in book_index.read_index(spark, f"{tmp}/{n}").collect()] == [n, n]
+    assert asked == [1, 1, 6]
